@@ -22,6 +22,7 @@ from orebody.operators.joins import (
     enrich_right,
     expand_universe,
     join_periods,
+    release_lookups,
     sized_broadcast,
     universe_right,
 )
@@ -52,6 +53,7 @@ __all__ = [
     "normalize_decimals",
     "preview",
     "quarterly_only",
+    "release_lookups",
     "rename_columns",
     "rollup_project_locations",
     "rollup_report_locations",

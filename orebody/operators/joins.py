@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # short row per listed company, far below this.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Lookups persisted by size checks, kept until ``release_lookups`` is called.
+_HELD: list[DataFrame] = []
+
 
 def _q(name: str):
     return F.col(f"`{name}`")
@@ -43,17 +46,26 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 
     The count is the size check: it materialises the (persisted) frame once, so the join
     reuses it instead of recomputing it. Beyond the limit the frame is released and returned
-    unmarked, and Spark plans a shuffle join.
+    unmarked, and Spark plans a shuffle join. Persisted lookups stay cached (at most
+    ``max_rows`` rows each) until ``release_lookups``; releasing early is safe, the plan then
+    recomputes them.
     """
     if max_rows is None or max_rows <= 0:
         return df
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.count() <= max_rows:
+        _HELD.append(kept)
         return F.broadcast(kept)
     kept.unpersist()
     return df
 
 
+def release_lookups() -> None:
+    """Unpersist every lookup cached by ``sized_broadcast`` so far."""
+    while _HELD:
+        _HELD.pop().unpersist()
+
+
 def _maybe_broadcast(lookup: DataFrame, max_rows: int | None) -> DataFrame:
     return sized_broadcast(lookup, max_rows) if max_rows else lookup
 

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from orebody.operators.joins import release_lookups
 from orebody.plans import daily, enriched
 from orebody.plans.lookups import (
     company_erp_lookup,
@@ -60,6 +61,13 @@ def daily_load(tables: Tables, sink: SearchSink) -> Published:
     Each job overwrites its targets; the financial and shareholder documents also go to their
     test copies.
     """
+    try:
+        return _daily_load(tables, sink)
+    finally:
+        release_lookups()
+
+
+def _daily_load(tables: Tables, sink: SearchSink) -> Published:
     done: Published = []
     done += publish("market_daily", lambda: daily.market_daily(tables.market_data), MARKET_TARGETS, sink)
     done += publish("projects_daily", lambda: daily.projects_daily(tables.projects), PROJECT_TARGETS, sink)
@@ -165,6 +173,7 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
     finally:
         for v in shared.values():
             v.unpersist()
+        release_lookups()
 
 
 def publish_fanout(tables: Tables, sink: SearchSink) -> Published:
