@@ -24,6 +24,7 @@ from orebody.operators.joins import (
     join_periods,
     release_lookups,
     sized_broadcast,
+    sized_broadcasts,
     universe_right,
 )
 from orebody.operators.normalize import normalize_decimals
@@ -61,6 +62,7 @@ __all__ = [
     "select_aliased",
     "select_columns",
     "sized_broadcast",
+    "sized_broadcasts",
     "sort_by_ticker",
     "universe_right",
 ]

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 # short row per listed company, far below this.
 BROADCAST_MAX_ROWS = 2_000_000
 
-# Lookups persisted by size checks, kept until ``release_lookups`` is called.
+# Lookups persisted by size checks, kept until ``release_lookups`` is called, and the ids
+# of the frames already checked (the held references keep those ids from being reused).
 _HELD: list[DataFrame] = []
+_CHECKED: set[int] = set()
 
 
 def _q(name: str):
@@ -48,22 +50,45 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     reuses it instead of recomputing it. Beyond the limit the frame is released and returned
     unmarked, and Spark plans a shuffle join. Persisted lookups stay cached (at most
     ``max_rows`` rows each) until ``release_lookups``; releasing early is safe, the plan then
-    recomputes them.
+    recomputes them. A frame returned by an earlier check is returned as it is.
+    """
+    return sized_broadcasts([df], max_rows)[0]
+
+
+def sized_broadcasts(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``sized_broadcast`` for several frames, counted together in one Spark job.
+
+    The frames' own stages (often single scans of different tables) then run side by side
+    instead of one job after another.
     """
     if max_rows is None or max_rows <= 0:
-        return df
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        _HELD.append(kept)
-        return F.broadcast(kept)
-    kept.unpersist()
-    return df
+        return list(dfs)
+    todo = [i for i, df in enumerate(dfs) if id(df) not in _CHECKED]
+    if not todo:
+        return list(dfs)
+    kept = {i: dfs[i].persist(StorageLevel.MEMORY_AND_DISK) for i in todo}
+    counts = None
+    for i, df in kept.items():
+        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    sizes = {r["i"]: r["n"] for r in counts.collect()}
+    out = list(dfs)
+    for i, df in kept.items():
+        if sizes[i] <= max_rows:
+            marked = F.broadcast(df)
+            _HELD.extend([df, marked])
+            _CHECKED.update({id(df), id(marked)})
+            out[i] = marked
+        else:
+            df.unpersist()
+    return out
 
 
 def release_lookups() -> None:
     """Unpersist every lookup cached by ``sized_broadcast`` so far."""
     while _HELD:
         _HELD.pop().unpersist()
+    _CHECKED.clear()
 
 
 def _maybe_broadcast(lookup: DataFrame, max_rows: int | None) -> DataFrame:

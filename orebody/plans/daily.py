@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orebody.functions.lists import split_commodities, split_locations
 from orebody.operators.columns import fill_numeric
 from orebody.operators.dedup import dedupe_by_key
-from orebody.operators.joins import enrich_left
+from orebody.operators.joins import enrich_left, sized_broadcasts
 from orebody.operators.sort import preview
 from orebody.plans.lookups import market_cap_lookup, project_state_stage_lookup, start_cap_lookup
 from orebody.schemas import (
@@ -79,7 +79,7 @@ def financials_daily(
 ) -> DataFrame:
     """Every report row of every period, signs kept, with the ticker's opening market cap."""
     caps = caps if caps is not None else start_cap_lookup(start_caps)
-    lookup = caps.withColumnRenamed(START_CAP_TICKER, TICKER)
+    (lookup,) = sized_broadcasts([caps.withColumnRenamed(START_CAP_TICKER, TICKER)])
     joined = enrich_left(financials, lookup, TICKER)
     return joined.select(*[F.col(c) for c in financials.columns], F.col("MarketCap"))
 

@@ -22,6 +22,7 @@ from orebody.operators.joins import (
     enrich_right,
     expand_universe,
     join_periods,
+    sized_broadcasts,
     universe_right,
 )
 from orebody.operators.rollup import rollup_project_locations, rollup_report_locations, rollup_sets
@@ -81,6 +82,7 @@ def company_market_universe(
 ) -> DataFrame:
     """ERP, ASX and market columns for every listed ticker (one empty row when it has none)."""
     company1 = company1 if company1 is not None else company_erp_lookup(companies)
+    (company1,) = sized_broadcasts([company1])
     universe = expand_universe(company1, market_data, TICKER)
     return _ordered(universe, ["ERP", TICKER])
 
@@ -102,6 +104,7 @@ def market_enriched(
     company1 = company1 if company1 is not None else company_erp_lookup(companies)
     project1 = project1 if project1 is not None else project_state_stage_name_lookup(projects)
     snapshot = snapshot if snapshot is not None else financial_snapshot(financials)
+    company1, project1, snapshot = sized_broadcasts([company1, project1, snapshot])
     with_project = enrich_left(market_data, project1, TICKER)
     universe = expand_universe(company1, with_project, TICKER)
     docs = _with_spending(enrich_right(snapshot, universe, TICKER))
@@ -123,6 +126,7 @@ def _company_projects_base(
     """ASX, ERP, the project columns and MarketCap for every listed ticker."""
     company1 = company1 if company1 is not None else company_erp_lookup(companies)
     cap1 = cap1 if cap1 is not None else market_cap_lookup(market_data)
+    company1, cap1 = sized_broadcasts([company1, cap1])
     with_cap = enrich_left(projects.withColumnRenamed(PROJECT_TICKER, TICKER), cap1, TICKER)
     return expand_universe(company1, with_cap, TICKER)
 
@@ -141,7 +145,10 @@ def projects_enriched(
     The cap attaches to project rows first, so a company without projects has a null cap.
     Priority commodities are stripped, split and cleaned of empty items.
     """
+    company1 = company1 if company1 is not None else company_erp_lookup(companies)
+    cap1 = cap1 if cap1 is not None else market_cap_lookup(market_data)
     snapshot = snapshot if snapshot is not None else financial_snapshot(financials)
+    company1, cap1, snapshot = sized_broadcasts([company1, cap1, snapshot])
     base = _company_projects_base(companies, projects, market_data, company1, cap1)
     docs = _with_spending(enrich_right(snapshot, base, TICKER))
     docs = docs.withColumn(COMMODITY_LIST, split_commodities_clean(COMMODITY_LIST))
@@ -212,6 +219,7 @@ def known_cap_quarterly_reports(
 ) -> DataFrame:
     """Every ticker with a known cap and each of its quarterly rows (one placeholder when none)."""
     caps = caps if caps is not None else known_market_cap_lookup(market_data)
+    (caps,) = sized_broadcasts([caps])
     joined = universe_right(quarterly_only(financials), caps, TICKER)
     return _ordered(joined, [TICKER, "MarketCap"])
 
@@ -229,6 +237,7 @@ def financials_enriched(
     of the signed sum, taken before the fourteen amounts become magnitudes.
     """
     caps = caps if caps is not None else known_market_cap_lookup(market_data)
+    (caps,) = sized_broadcasts([caps])
     joined = universe_right(quarterly_only(financials), caps, TICKER)
     folded = rollup_report_locations(joined, keys=report_columns, extra_keys=["MarketCap"])
     docs = drop_blank_sets(folded, PROJECT_AREA)
@@ -252,6 +261,7 @@ def capital_raises_enriched(
     """Raise documents for tickers with a project: project state and stage plus the snapshot."""
     project1 = project1 if project1 is not None else project_state_stage_lookup(projects)
     snapshot = snapshot if snapshot is not None else financial_snapshot(financials)
+    project1, snapshot = sized_broadcasts([project1, snapshot])
     universe = expand_universe(project1, capital_raises, TICKER)
     docs = _with_spending(enrich_right(snapshot, universe, TICKER))
     return _ordered(
@@ -261,8 +271,12 @@ def capital_raises_enriched(
     )
 
 
-def _person_universe(people: DataFrame, project1: DataFrame) -> DataFrame:
+def _person_lookups(project1: DataFrame, snapshot: DataFrame) -> list[DataFrame]:
     lookup = project1.withColumnRenamed("Project_Stage", "ProjectStage")
+    return sized_broadcasts([lookup, snapshot])
+
+
+def _person_universe(people: DataFrame, lookup: DataFrame) -> DataFrame:
     return expand_universe(lookup, people.withColumnRenamed(PERSON_TICKER, TICKER), TICKER)
 
 
@@ -276,7 +290,8 @@ def directors_enriched(
     """Director documents for tickers with a project: stage, name and snapshot. Contacts repeat."""
     project1 = project1 if project1 is not None else project_stage_name_lookup(projects)
     snapshot = snapshot if snapshot is not None else financial_snapshot(financials)
-    docs = _with_spending(enrich_right(snapshot, _person_universe(directors, project1), TICKER))
+    lookup, snapshot = _person_lookups(project1, snapshot)
+    docs = _with_spending(enrich_right(snapshot, _person_universe(directors, lookup), TICKER))
     return _ordered(
         docs, SNAPSHOT_AMOUNTS + ["ProjectStage", TICKER, "Project_Name"], ["ProjectSpending"]
     )
@@ -298,12 +313,13 @@ def shareholders_enriched(
     """
     project1 = project1 if project1 is not None else project_stage_name_lookup(projects)
     snapshot_raw = snapshot_raw if snapshot_raw is not None else financial_snapshot_raw(financials)
+    lookup, snapshot_raw = _person_lookups(project1, snapshot_raw)
     folded = rollup_sets(
         shareholders,
         {PROJECT_AREA: PROJECT_AREA, PROJECT_COUNTRY: PROJECT_COUNTRY},
         unique_key=HOLDER_ID,
     )
-    universe = _person_universe(folded, project1)
+    universe = _person_universe(folded, lookup)
     empty = F.array().cast("array<string>")
     universe = universe.withColumns(
         {
