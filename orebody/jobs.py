@@ -78,8 +78,8 @@ def absolute_financials(spark: SparkSession, base: str) -> DataFrame:
 
 
 def market_sorted_by_ticker(spark: SparkSession, base: str) -> DataFrame:
-    """Market rows ordered by ticker, nulls first."""
-    return sort_by_ticker(_t(spark, base).market_data)
+    """Market rows ordered by ticker, nulls first (by row id within a ticker)."""
+    return sort_by_ticker(_t(spark, base).market_data, then=["MarketDataID"])
 
 
 def market_zero_filled(spark: SparkSession, base: str) -> DataFrame:

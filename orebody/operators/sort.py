@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def sort_by_ticker(df: DataFrame, ticker: str = "ASX", then: Iterable[str] = ()) -> DataFrame:
-    """Global ascending sort by ticker (code point order, nulls first).
+    """Global ascending sort by ticker (code point order, nulls first), then by ``then``.
 
     A range-partitioned sort: at scale it samples the key, shuffles once and sorts each range in
-    parallel. Use it as the last step only; sorts inside a plan are wasted work.
+    parallel. Range boundaries can only fall between distinct sort keys, so pass a row id in
+    ``then``: a ticker holding a third of the rows is then spread over many ranges instead of
+    one task. Use it as the last step only; sorts inside a plan are wasted work.
     """
     keys = [F.col(f"`{ticker}`").asc_nulls_first()] + [F.col(f"`{c}`").asc_nulls_first() for c in then]
     return df.orderBy(*keys)
