@@ -24,7 +24,7 @@ def _unmatched(facts: DataFrame, ticker_source: DataFrame, source_ticker: str) -
         .distinct()
     )
     # The anti-join keeps null-ticker rows: null never matches.
-    return facts.join(sized_broadcast(known), TICKER, "left_anti")
+    return facts.join(sized_broadcast(known), TICKER, "left_anti").select(*facts.columns)
 
 
 def raises_without_project(capital_raises: DataFrame, projects: DataFrame) -> DataFrame:

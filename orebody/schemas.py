@@ -1,6 +1,6 @@
 """Column lists shared by the jobs.
 
-The lists are part of the output contract of the search documents, so they are written out
+The lists fix which columns the search documents carry and in what order, so they are written out
 plainly here, in the order the documents use.
 """
 
