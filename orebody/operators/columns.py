@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from orebody.operators._names import select_names
+
 
 def _q(name: str):
     return F.col(f"`{name}`")
@@ -15,7 +17,7 @@ def _q(name: str):
 
 def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Keep the named columns, in the given order."""
-    return df.select(*[_q(c) for c in cols])
+    return select_names(df, cols)
 
 
 def select_aliased(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

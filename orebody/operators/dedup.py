@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orebody.operators._names import select_names
+
 _RANK = "__rank"
 
 
@@ -36,13 +38,13 @@ def first_per_key(
         picked = list(cols)
         order = order + [c for c in picked if c not in order]
     needed = [key] + [c for c in dict.fromkeys(picked + order) if c != key]
-    narrow = df.select(*[_q(c) for c in needed]).where(_q(key).isNotNull())
-    return _first_by(narrow, [key], order).select(*[_q(c) for c in [key] + picked])
+    narrow = select_names(df, needed).where(_q(key).isNotNull())
+    return select_names(_first_by(narrow, [key], order), [key] + picked)
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per distinct key tuple (null is a key value): the first by ``order_by``."""
-    return _first_by(df, list(keys), list(order_by)).select(*[_q(c) for c in df.columns])
+    return select_names(_first_by(df, list(keys), list(order_by)), df.columns)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orebody.operators._names import select_names
+
 # Largest lookup, in rows, that is shipped whole to every task. A ticker lookup holds one
 # short row per listed company, far below this.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -114,7 +116,7 @@ def enrich_right(
     joined = facts.join(_maybe_broadcast(lookup, broadcast_max_rows), key, "left")
     lookup_cols = [c for c in lookup.columns if c != key]
     fact_cols = [c for c in facts.columns if c != key]
-    return joined.select(*[_q(c) for c in lookup_cols + [key] + fact_cols])
+    return select_names(joined, lookup_cols + [key] + fact_cols)
 
 
 def expand_universe(
@@ -130,19 +132,13 @@ def expand_universe(
     """
     check_no_clash(lookup, facts, key)
     lookup_cols = [c for c in lookup.columns if c != key]
-    fact_fields = [f for f in facts.schema.fields if f.name != key]
+    fact_cols = [c for c in facts.columns if c != key]
     small = _maybe_broadcast(lookup, broadcast_max_rows)
-    matched = facts.join(small, key, "inner").select(
-        *[_q(c) for c in [key] + lookup_cols + [f.name for f in fact_fields]]
-    )
-    fact_keys = facts.select(_q(key)).where(_q(key).isNotNull()).distinct()
+    matched = select_names(facts.join(small, key, "inner"), [key] + lookup_cols + fact_cols)
+    fact_keys = select_names(facts, [key]).where(_q(key).isNotNull()).distinct()
     unmatched = small.join(fact_keys, key, "left_anti")
-    padded = unmatched.select(
-        _q(key),
-        *[_q(c) for c in lookup_cols],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in fact_fields],
-    )
-    return matched.unionByName(padded)
+    # The missing fact columns of the unmatched lookup rows are filled with typed nulls.
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def universe_right(
@@ -155,7 +151,7 @@ def universe_right(
     expanded = expand_universe(lookup, facts, key, broadcast_max_rows)
     fact_cols = [c for c in facts.columns if c != key]
     lookup_cols = [c for c in lookup.columns if c != key]
-    return expanded.select(*[_q(c) for c in [key] + fact_cols + lookup_cols])
+    return select_names(expanded, [key] + fact_cols + lookup_cols)
 
 
 def join_periods(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

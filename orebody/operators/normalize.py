@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from orebody.operators._names import quote
+
 
 def normalize_decimals(df: DataFrame, exact: bool = False) -> DataFrame:
     """Cast decimals to floating types, keeping column names and order.
@@ -19,11 +20,12 @@ def normalize_decimals(df: DataFrame, exact: bool = False) -> DataFrame:
         return df
     if not any(isinstance(f.dataType, DecimalType) for f in df.schema.fields):
         return df
-    cols = []
+    exprs = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
+        name = quote(field.name)
         if isinstance(field.dataType, DecimalType):
-            target = "float" if field.dataType.scale == 0 else "double"
-            c = c.cast(target).alias(field.name)
-        cols.append(c)
-    return df.select(*cols)
+            target = "FLOAT" if field.dataType.scale == 0 else "DOUBLE"
+            exprs.append(f"CAST({name} AS {target}) AS {name}")
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebody.functions.periods import is_quarterly
+from orebody.operators._names import select_names
 from orebody.operators.dedup import approx_count_distinct_rows, count_distinct_rows
 from orebody.operators.joins import sized_broadcast
 from orebody.schemas import COMPANY_ID, COMPANY_TICKER, FINANCIALS_ID, MARKET_ID, PROJECT_TICKER, TICKER
@@ -24,7 +25,7 @@ def _unmatched(facts: DataFrame, ticker_source: DataFrame, source_ticker: str) -
         .distinct()
     )
     # The anti-join keeps null-ticker rows: null never matches.
-    return facts.join(sized_broadcast(known), TICKER, "left_anti").select(*facts.columns)
+    return select_names(facts.join(sized_broadcast(known), TICKER, "left_anti"), facts.columns)
 
 
 def raises_without_project(capital_raises: DataFrame, projects: DataFrame) -> DataFrame:
@@ -86,4 +87,4 @@ def financials_deduplicated(financials: DataFrame) -> DataFrame:
     folded = financials.groupBy(*[F.col(f"`{c}`") for c in others]).agg(
         F.min(FINANCIALS_ID).alias(FINANCIALS_ID)
     )
-    return folded.select(*[F.col(f"`{c}`") for c in financials.columns])
+    return select_names(folded, financials.columns)

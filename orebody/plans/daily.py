@@ -7,9 +7,9 @@ Apart from the contact de-duplication (a shuffle on the contact name) and the st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orebody.functions.lists import split_commodities, split_locations
+from orebody.operators._names import select_names
 from orebody.operators.columns import fill_numeric
 from orebody.operators.dedup import dedupe_by_key
 from orebody.operators.joins import enrich_left, sized_broadcasts
@@ -81,7 +81,7 @@ def financials_daily(
     caps = caps if caps is not None else start_cap_lookup(start_caps)
     (lookup,) = sized_broadcasts([caps.withColumnRenamed(START_CAP_TICKER, TICKER)])
     joined = enrich_left(financials, lookup, TICKER)
-    return joined.select(*[F.col(c) for c in financials.columns], F.col("MarketCap"))
+    return select_names(joined, financials.columns + ["MarketCap"])
 
 
 def market_with_project(
@@ -90,9 +90,7 @@ def market_with_project(
     """Every market row with its ticker's first project state and stage, lists split."""
     project1 = project1 if project1 is not None else project_state_stage_lookup(projects)
     joined = enrich_left(market_data, project1, TICKER)
-    ordered = joined.select(
-        *[F.col(c) for c in market_data.columns], "Project_Location_State", "Project_Stage"
-    )
+    ordered = select_names(joined, market_data.columns + ["Project_Location_State", "Project_Stage"])
     return split_market_lists(ordered)
 
 
@@ -103,7 +101,7 @@ def projects_with_cap(
     cap1 = cap1 if cap1 is not None else market_cap_lookup(market_data)
     renamed = projects.withColumnRenamed(PROJECT_TICKER, TICKER)
     joined = enrich_left(renamed, cap1, TICKER)
-    ordered = joined.select(*[F.col(c) for c in renamed.columns], F.col("MarketCap"))
+    ordered = select_names(joined, renamed.columns + ["MarketCap"])
     return ordered.withColumn(COMMODITY_LIST, split_commodities(COMMODITY_LIST))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orebody.functions.amounts import project_spending, project_spending_abs
 from orebody.functions.lists import split_commodities, split_commodities_clean, split_locations
+from orebody.operators._names import select_names
 from orebody.operators.amounts import absolute_amounts
 from orebody.operators.filters import drop_blank_sets, in_periods, quarterly_only
 from orebody.operators.joins import (
@@ -60,7 +61,7 @@ def _ordered(df: DataFrame, first: Sequence[str], last: Sequence[str] = ()) -> D
     """Put ``first`` columns first and ``last`` columns last, the rest in between in order."""
     placed = set(first) | set(last)
     middle = [c for c in df.columns if c not in placed]
-    return df.select(*[_q(c) for c in list(first) + middle + list(last)])
+    return select_names(df, list(first) + middle + list(last))
 
 
 def _with_spending(df: DataFrame) -> DataFrame:
@@ -203,14 +204,14 @@ def company_projects(
         }
     )
     keep = [c for c in DASHBOARD_COLUMNS if c not in ("BankBalance", "ProjectSpending")]
-    base = base.select(*[_q(c) for c in keep])
+    base = select_names(base, keep)
     reports = (
         in_periods(financials, periods)
         .where(F.col(TICKER).isNotNull())
         .select(TICKER, "BankBalance", project_spending_abs().alias("ProjectSpending"))
         .distinct()
     )
-    rows = join_periods(base, reports, TICKER).select(*[_q(c) for c in DASHBOARD_COLUMNS])
+    rows = select_names(join_periods(base, reports, TICKER), DASHBOARD_COLUMNS)
     return rows.distinct().withColumn(COMMODITY_LIST, split_commodities_clean(COMMODITY_LIST))
 
 

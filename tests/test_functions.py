@@ -1,7 +1,6 @@
 """Column expressions on hand-built edge cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from orebody.functions import (
     is_json_object,
