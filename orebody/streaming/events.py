@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orebody.functions.events import decode_payload, is_json_object, parse_json
+from orebody.operators.structs import flatten_struct
 from orebody.schemas import event_schema
 
 # Topic family subscribed by default: a prefix used as a regular expression, followed by '.*'.
@@ -66,8 +67,9 @@ def stream_decode(log: DataFrame, schema: StructType | None = None, keep_positio
     """
     schema = schema or event_schema()
     parsed = parse_json(decode_payload("value"), schema).alias("event")
-    position = [F.col(c) for c in POSITION] if keep_position else []
-    return log.select(*position, parsed).select(*POSITION if keep_position else [], "event.*")
+    if not keep_position:
+        return flatten_struct(log.select(parsed), "event")
+    return log.select(*POSITION, parsed).select(*POSITION, "event.*")
 
 
 def decode_events(

@@ -185,3 +185,32 @@ def test_fill_numeric_and_preview(spark):
 def test_rename_ignores_missing(spark):
     df = spark.createDataFrame([(1,)], "a int")
     assert rename_columns(df, {"a": "b", "zz": "y"}).columns == ["b"]
+
+
+def test_struct_and_projection_helpers(spark):
+    from orebody.operators import drop_columns, explode_columns, flatten_struct, select_aliased, select_columns
+
+    df = spark.createDataFrame([(1, "a", None)], "id int, x string, y string")
+    assert explode_columns(df, ["x"]).collect() == df.collect()
+    exploded = explode_columns(df, ["x", "y"]).collect()
+    assert [(r.id, r.x) for r in exploded] == [(1, "a"), (1, None)]
+    nested = df.selectExpr("id", "named_struct('p', x, 'q', y) AS s")
+    assert flatten_struct(nested, "s").columns == ["p", "q"]
+    assert select_aliased(df, {"x": "X", "id": "ID"}).columns == ["X", "ID"]
+    assert select_columns(df, ["y", "id"]).columns == ["y", "id"]
+    assert drop_columns(df, ["x", "missing"]).columns == ["id", "y"]
+
+
+def test_decoded_rows_follow_the_event_schema(spark):
+    from orebody.schemas import EVENT_FIELDS
+    from orebody.streaming import stream_decode
+
+    # Made-up messages for the test.
+    log = spark.createDataFrame(
+        [(bytearray(b'{"PK": 7, "Lat": "1.5", "Long": 2, "pk": "x", "Extra": 1}'),), (bytearray(b"bad"),), (None,)],
+        "value binary",
+    )
+    rows = stream_decode(log).collect()
+    assert list(rows[0].asDict()) == EVENT_FIELDS
+    assert (rows[0].PK, rows[0].Lat, rows[0].Long) == ("7", None, 2.0)
+    assert all(v is None for v in rows[1]) and all(v is None for v in rows[2])
