@@ -38,11 +38,18 @@ def shared_work_dir(spark: SparkSession) -> str:
     set, a local-mode session gets a fresh folder of its own (on a single machine the local
     disk is the shared storage); a cluster session must have one configured.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # remote (Connect) sessions expose no SparkContext
+        sc = None
+    if sc is None:
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
