@@ -333,6 +333,28 @@ def decoded_events(spark: SparkSession, base: str) -> DataFrame:
     return events.decode_events(events.subscribed(read_raw(spark, base, "event_messages")))
 
 
+def event_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the stored message log through the streaming ingestion; return the appended rows.
+
+    The log file is read as a file stream; each micro-batch is decoded, its events appended to
+    an events folder and its undecodable messages to a quarantine folder (one folder per batch
+    id, so a replayed batch replaces itself). The run uses a checkpoint and an available-now
+    trigger, under the session's shared work folder.
+    """
+    run = os.path.join(shared_work_dir(spark), "event_ingest", uuid.uuid4().hex)
+    log_schema = read_raw(spark, base, "event_messages").schema
+    stream = events.log_file_stream(spark, base, log_schema, name_glob="event_messages.parquet")
+    sink = events.quarantining_sink(
+        events.batch_folder_sink(os.path.join(run, "events")),
+        events.batch_folder_sink(os.path.join(run, "quarantine")),
+    )
+    query = events.event_ingest(
+        stream, sink, os.path.join(run, "checkpoint"), trigger={"availableNow": True}, decode=False
+    )
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(run, "events")).drop("batch")
+
+
 # Publishing runs.
 
 

@@ -7,6 +7,7 @@ from orebody.streaming.events import (
     decode_failures,
     event_ingest,
     jdbc_batch_sink,
+    log_file_stream,
     quarantining_sink,
     stream_append,
     stream_decode,
@@ -23,6 +24,7 @@ __all__ = [
     "decode_failures",
     "event_ingest",
     "jdbc_batch_sink",
+    "log_file_stream",
     "quarantining_sink",
     "stream_append",
     "stream_decode",

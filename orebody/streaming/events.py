@@ -59,6 +59,26 @@ def topic_stream(
     return reader.load()
 
 
+def log_file_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    name_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A stream of stored message-log files (Parquet with the Kafka source's columns).
+
+    New files under ``folder`` (optionally only those matching ``name_glob``) are picked up
+    as they arrive; a checkpointed query processes each file once.
+    """
+    reader = spark.readStream.schema(schema)
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def stream_decode(log: DataFrame, schema: StructType | None = None, keep_position: bool = False) -> DataFrame:
     """One flat row per message: the event fields (and optionally its log position).
 

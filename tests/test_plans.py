@@ -9,7 +9,7 @@ import pytest
 from orebody import jobs
 from tests.helpers import data_dir
 
-PUBLISHING = {"daily_load", "enriched_refresh", "publish_fanout"}
+PUBLISHING = {"daily_load", "enriched_refresh", "publish_fanout", "event_ingest"}
 DATASETS = sorted(
     name for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name))

@@ -76,3 +76,12 @@ def test_topic_stream_options(spark):
     except Exception as err:  # the Kafka source is not on this classpath
         assert "kafka" in str(err).lower()
     assert stream is None or stream.isStreaming
+
+
+def test_registered_ingestion_replays_the_whole_log(spark):
+    from orebody import jobs
+
+    base = data_dir("sf0.01")
+    appended = jobs.event_ingest(spark, base)
+    expected = decode_events(subscribed(spark.read.parquet(os.path.join(base, "event_messages.parquet"))))
+    assert _sorted(appended) == _sorted(expected)
