@@ -18,6 +18,8 @@ planned as an inner join (broadcastable, skew-free) plus the lookup keys that ha
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 # of the frames already checked (the held references keep those ids from being reused).
 _HELD: list[DataFrame] = []
 _CHECKED: set[int] = set()
+_LOCK = threading.Lock()
 
 
 def _q(name: str):
@@ -65,7 +68,8 @@ def sized_broadcasts(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -
     """
     if max_rows is None or max_rows <= 0:
         return list(dfs)
-    todo = [i for i, df in enumerate(dfs) if id(df) not in _CHECKED]
+    with _LOCK:
+        todo = [i for i, df in enumerate(dfs) if id(df) not in _CHECKED]
     if not todo:
         return list(dfs)
     kept = {i: dfs[i].persist(StorageLevel.MEMORY_AND_DISK) for i in todo}
@@ -78,8 +82,9 @@ def sized_broadcasts(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -
     for i, df in kept.items():
         if sizes[i] <= max_rows:
             marked = F.broadcast(df)
-            _HELD.extend([df, marked])
-            _CHECKED.update({id(df), id(marked)})
+            with _LOCK:
+                _HELD.extend([df, marked])
+                _CHECKED.update({id(df), id(marked)})
             out[i] = marked
         else:
             df.unpersist()
@@ -88,9 +93,12 @@ def sized_broadcasts(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -
 
 def release_lookups() -> None:
     """Unpersist every lookup cached by ``sized_broadcast`` so far."""
-    while _HELD:
-        _HELD.pop().unpersist()
-    _CHECKED.clear()
+    with _LOCK:
+        held = list(_HELD)
+        _HELD.clear()
+        _CHECKED.clear()
+    for df in held:
+        df.unpersist()
 
 
 def _maybe_broadcast(lookup: DataFrame, max_rows: int | None) -> DataFrame:

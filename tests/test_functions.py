@@ -60,6 +60,7 @@ def test_spending_signed_and_magnitude(spark):
     assert [(r.s, r.a) for r in rows] == [(-20.0, 20.0), (None, None), (None, None), (5.0, 5.0)]
 
 
+# Made-up message texts for the test, including deliberately broken ones.
 @pytest.mark.parametrize(
     "text, expected",
     [
