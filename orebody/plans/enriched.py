@@ -26,7 +26,7 @@ from orebody.operators.joins import (
     sized_broadcasts,
     universe_right,
 )
-from orebody.operators.rollup import rollup_project_locations, rollup_report_locations, rollup_sets
+from orebody.operators.rollup import rollup_project_locations, rollup_sets
 from orebody.plans.lookups import (
     company_erp_lookup,
     known_market_cap_lookup,
@@ -35,7 +35,12 @@ from orebody.plans.lookups import (
     project_state_stage_lookup,
     project_state_stage_name_lookup,
 )
-from orebody.plans.snapshot import financial_snapshot, financial_snapshot_raw
+from orebody.plans.snapshot import (
+    REPORT_FIRST_ID,
+    financial_snapshot,
+    financial_snapshot_raw,
+    report_groups,
+)
 from orebody.schemas import (
     COMMODITY_LIST,
     DASHBOARD_COLUMNS,
@@ -230,17 +235,29 @@ def financials_enriched(
     market_data: DataFrame,
     caps: DataFrame | None = None,
     report_columns: Sequence[str] = REPORT_COLUMNS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Quarterly report documents of tickers with a known cap, locations folded into sets.
 
     A cap ticker without quarterly reports gets one placeholder row (its sets are ``[]``).
     Reports whose only area is the empty string are dropped. ProjectSpending is the magnitude
     of the signed sum, taken before the fourteen amounts become magnitudes.
+
+    The reports are folded first (``report_groups``, reusable from a refresh) and then joined
+    to the caps: the cap depends on the ticker alone, so folding before or after the join
+    gives the same groups, and the join then touches one row per report.
     """
     caps = caps if caps is not None else known_market_cap_lookup(market_data)
     (caps,) = sized_broadcasts([caps])
-    joined = universe_right(quarterly_only(financials), caps, TICKER)
-    folded = rollup_report_locations(joined, keys=report_columns, extra_keys=["MarketCap"])
+    groups = groups if groups is not None else report_groups(financials, report_columns)
+    joined = universe_right(groups.drop(REPORT_FIRST_ID), caps, TICKER)
+    empty = F.array().cast("array<string>")
+    folded = joined.withColumns(
+        {
+            PROJECT_AREA: F.coalesce(_q(PROJECT_AREA), empty),
+            REPORT_COUNTRY: F.coalesce(_q(REPORT_COUNTRY), empty),
+        }
+    )
     docs = drop_blank_sets(folded, PROJECT_AREA)
     docs = docs.withColumn("ProjectSpending", project_spending_abs())
     docs = absolute_amounts(docs, [c for c in MAGNITUDE_AMOUNTS if c in report_columns])

@@ -23,7 +23,7 @@ from orebody.plans.lookups import (
     project_state_stage_lookup,
     project_state_stage_name_lookup,
 )
-from orebody.plans.snapshot import financial_snapshot, financial_snapshot_raw
+from orebody.plans.snapshot import financial_snapshot, financial_snapshot_raw, report_groups
 from orebody.sources.search import (
     DASHBOARD_TARGETS,
     DIRECTOR_TARGETS,
@@ -94,6 +94,8 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
     """All seven enriched jobs in one run, sharing lookups and snapshots, each published."""
     companies, market_data = tables.companies, tables.market_data
     projects, financials = tables.projects, tables.financials
+    # The quarterly report groups feed both the snapshot and the financial documents.
+    groups = report_groups(financials).persist(StorageLevel.MEMORY_AND_DISK)
     shared = {
         "company1": company_erp_lookup(companies),
         "state_stage_name": project_state_stage_name_lookup(projects),
@@ -101,7 +103,7 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
         "stage_name": project_stage_name_lookup(projects),
         "cap1": market_cap_lookup(market_data),
         "known_caps": known_market_cap_lookup(market_data),
-        "snapshot": financial_snapshot(financials),
+        "snapshot": financial_snapshot(financials, groups=groups),
         "snapshot_raw": financial_snapshot_raw(financials),
     }
     shared = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in shared.items()}
@@ -137,7 +139,9 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
         )
         done += publish(
             "financials_enriched",
-            lambda: enriched.financials_enriched(financials, market_data, caps=shared["known_caps"]),
+            lambda: enriched.financials_enriched(
+                financials, market_data, caps=shared["known_caps"], groups=groups
+            ),
             FINANCIAL_TARGETS,
             sink,
             FINANCIAL_SINK_OPTIONS,
@@ -173,6 +177,7 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
     finally:
         for v in shared.values():
             v.unpersist()
+        groups.unpersist()
         release_lookups()
 
 

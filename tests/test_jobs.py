@@ -168,3 +168,11 @@ def test_shareholder_documents_fold_locations(spark, layouts):
         key=repr,
     )
     assert rows == [("AAA", 2, [], []), ("AAA", 3, ["WA"], ["AU"]), ("BBB", None, [], [])]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_snapshot_from_report_groups_equals_direct_snapshot(spark, tables):
+    fin = Tables(spark, data_dir(tables)).financials
+    direct = snapshot.financial_snapshot(fin)
+    grouped = snapshot.financial_snapshot(fin, groups=snapshot.report_groups(fin))
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, grouped.collect()))

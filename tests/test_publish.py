@@ -68,3 +68,11 @@ def test_enriched_refresh_publishes_seven_jobs(spark, tmp_path):
         "capital_raises_enriched", "directors_enriched", "shareholders_enriched",
     }
     assert not spark.sparkContext._jsc.getPersistentRDDs().values()
+    # The shared lookups, snapshot and report groups give the same documents as the jobs alone.
+    from orebody import jobs
+
+    for job, index in [("financials_enriched", "asx_financials_tier1"), ("market_enriched", "marketdata_public"),
+                       ("shareholders_enriched", "asx_shareholders_tier2")]:
+        alone = getattr(jobs, job)(spark, data_dir("sf0.001"))
+        published = spark.read.parquet(str(tmp_path / index)).select(*alone.columns)
+        assert sorted(map(repr, published.collect())) == sorted(map(repr, alone.collect()))
