@@ -91,40 +91,49 @@ def market_zero_filled(spark: SparkSession, base: str) -> DataFrame:
 
 
 def director_contact_count(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct director contact names (exact; null counts once): the daily director row count."""
     return checks.director_contact_count(_t(spark, base).directors)
 
 
 def holder_contact_count_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct non-null shareholder contacts (HyperLogLog++, within a few percent)."""
     return checks.holder_contact_count_approx(_t(spark, base).shareholders)
 
 
 def raises_without_project(spark: SparkSession, base: str) -> DataFrame:
+    """Capital raises left out of the enriched raise documents: null ticker or a ticker with no project."""
     t = _t(spark, base)
     return checks.raises_without_project(t.capital_raises, t.projects)
 
 
 def market_rows_without_company(spark: SparkSession, base: str) -> DataFrame:
+    """Market rows left out of the enriched market documents: null ticker or no company with that ticker."""
     t = _t(spark, base)
     return checks.market_rows_without_company(t.market_data, t.companies)
 
 
 def duplicate_company_tickers(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers on two or more company rows, with the row count and the company id the lookup keeps."""
     return checks.duplicate_company_tickers(_t(spark, base).companies)
 
 
 def non_quarterly_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Period labels (null included) that the quarterly jobs leave out, with their row counts."""
     return checks.non_quarterly_periods(_t(spark, base).financials)
 
 
 def start_cap_distinct_count(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct opening-cap records (ticker and 32-bit cap), ignoring the row id."""
     return checks.start_cap_distinct_count(_t(spark, base).start_caps)
 
 
 def start_cap_distinct_count_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct opening-cap records, for very large inputs."""
     return checks.start_cap_distinct_count_approx(_t(spark, base).start_caps)
 
 
 def financials_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """Report rows with reloaded copies (equal apart from the id) collapsed onto the smallest id."""
     return checks.financials_deduplicated(_t(spark, base).financials)
 
 
@@ -132,49 +141,60 @@ def financials_deduplicated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def market_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily market documents: every market row with its location and commodity lists split."""
     return daily.market_daily(_t(spark, base).market_data)
 
 
 def projects_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily project documents: every project row with its commodity list split."""
     return daily.projects_daily(_t(spark, base).projects)
 
 
 def capital_raises_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily capital raise documents: every raise with decimals normalised."""
     return daily.capital_raises_daily(_t(spark, base).capital_raises)
 
 
 def directors_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily director documents: one row per distinct contact name, the smallest director id."""
     return daily.directors_daily(_t(spark, base).directors)
 
 
 def shareholders_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily shareholder documents: one row per distinct contact name, the smallest holder id."""
     return daily.shareholders_daily(_t(spark, base).shareholders)
 
 
 def directors_by_contact(spark: SparkSession, base: str) -> DataFrame:
+    """Directors de-duplicated by contact, ticker renamed ASX."""
     return daily.directors_by_contact(_t(spark, base).directors)
 
 
 def shareholders_by_contact(spark: SparkSession, base: str) -> DataFrame:
+    """Shareholders de-duplicated by contact, ticker renamed ASX."""
     return daily.shareholders_by_contact(_t(spark, base).shareholders)
 
 
 def financials_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily financial documents: every report row, signs kept, with the ticker's opening market cap."""
     t = _t(spark, base)
     return daily.financials_daily(t.financials, t.start_caps)
 
 
 def market_with_project(spark: SparkSession, base: str) -> DataFrame:
+    """Every market row with its ticker's first project state and stage, lists split."""
     t = _t(spark, base)
     return daily.market_with_project(t.market_data, t.projects)
 
 
 def projects_with_cap(spark: SparkSession, base: str) -> DataFrame:
+    """Every project row with its ticker's first market cap, commodities split, ticker renamed ASX."""
     t = _t(spark, base)
     return daily.projects_with_cap(t.projects, t.market_data)
 
 
 def market_preview(spark: SparkSession, base: str) -> DataFrame:
+    """The first twenty market rows with project state and stage by ticker, numeric gaps shown as zero."""
     t = _t(spark, base)
     return daily.market_preview(t.market_data, t.projects)
 
@@ -183,51 +203,61 @@ def market_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def market_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Market search documents: each listed company's market rows with first project, ERP and snapshot."""
     t = _t(spark, base)
     return enriched.market_enriched(t.companies, t.market_data, t.projects, t.financials)
 
 
 def projects_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Project search documents: each listed company's project rows with cap, ERP and snapshot."""
     t = _t(spark, base)
     return enriched.projects_enriched(t.companies, t.projects, t.market_data, t.financials)
 
 
 def company_projects(spark: SparkSession, base: str) -> DataFrame:
+    """Dashboard rows: company projects with folded locations and their 2023Q1/2022Q4 figures."""
     t = _t(spark, base)
     return enriched.company_projects(t.companies, t.projects, t.market_data, t.financials)
 
 
 def financials_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly report documents of tickers with a known cap, locations folded, spending as magnitudes."""
     t = _t(spark, base)
     return enriched.financials_enriched(t.financials, t.market_data)
 
 
 def capital_raises_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Capital raise documents for tickers with a project, with project state, stage and snapshot."""
     t = _t(spark, base)
     return enriched.capital_raises_enriched(t.capital_raises, t.projects, t.financials)
 
 
 def directors_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Director documents for tickers with a project, with project stage, name and snapshot."""
     t = _t(spark, base)
     return enriched.directors_enriched(t.directors, t.projects, t.financials)
 
 
 def shareholders_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """Shareholder documents for tickers with a project, holder locations folded, raw snapshot."""
     t = _t(spark, base)
     return enriched.shareholders_enriched(t.shareholders, t.projects, t.financials)
 
 
 def company_market_universe(spark: SparkSession, base: str) -> DataFrame:
+    """Every listed ticker with each of its market rows, or one empty row when it has none."""
     t = _t(spark, base)
     return enriched.company_market_universe(t.companies, t.market_data)
 
 
 def known_cap_quarterly_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Every ticker with a known cap and each of its quarterly report rows, or one placeholder row."""
     t = _t(spark, base)
     return enriched.known_cap_quarterly_reports(t.market_data, t.financials)
 
 
 def project_report_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every (project row, report row) pair of a ticker in the quarters 2023Q1 and 2022Q4."""
     t = _t(spark, base)
     return enriched.project_report_pairs(t.projects, t.financials)
 
@@ -236,38 +266,47 @@ def project_report_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def project_state_stage_name_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """One project row per ticker: state, stage and name (smallest project id first)."""
     return lookups.project_state_stage_name_lookup(_t(spark, base).projects)
 
 
 def project_state_stage_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """One project row per ticker: state and stage (smallest project id first)."""
     return lookups.project_state_stage_lookup(_t(spark, base).projects)
 
 
 def project_stage_name_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """One project row per ticker: stage and name (smallest project id first)."""
     return lookups.project_stage_name_lookup(_t(spark, base).projects)
 
 
 def company_erp_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """One company row per ticker: its ERP class; the universe of listed tickers."""
     return lookups.company_erp_lookup(_t(spark, base).companies)
 
 
 def market_cap_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """One market cap per ticker from its first market row (the cap may be null)."""
     return lookups.market_cap_lookup(_t(spark, base).market_data)
 
 
 def known_market_cap_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """One market cap per ticker from its first market row that has a cap."""
     return lookups.known_market_cap_lookup(_t(spark, base).market_data)
 
 
 def start_cap_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """One opening market cap per ticker from its first start-cap row that has a cap."""
     return lookups.start_cap_lookup(_t(spark, base).start_caps)
 
 
 def financial_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """One snapshot per ticker: figures of its first quarterly report that is not blank-only."""
     return snapshot.financial_snapshot(_t(spark, base).financials)
 
 
 def financial_snapshot_raw(spark: SparkSession, base: str) -> DataFrame:
+    """One snapshot per ticker: figures of its first quarterly report row."""
     return snapshot.financial_snapshot_raw(_t(spark, base).financials)
 
 
@@ -280,38 +319,47 @@ def complete_market_caps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def financials_normalized(spark: SparkSession, base: str) -> DataFrame:
+    """The financial reports read whole, decimals cast to floating types."""
     return _t(spark, base).financials
 
 
 def projects_normalized(spark: SparkSession, base: str) -> DataFrame:
+    """The project rows read whole, decimals cast to floating types."""
     return _t(spark, base).projects
 
 
 def start_caps_normalized(spark: SparkSession, base: str) -> DataFrame:
+    """The opening market caps read whole, the scale-0 cap cast to 32-bit float."""
     return _t(spark, base).start_caps
 
 
 def quarterly_financials(spark: SparkSession, base: str) -> DataFrame:
+    """Report rows whose period label names a quarter."""
     return quarterly_only(_t(spark, base).financials)
 
 
 def selected_period_financials(spark: SparkSession, base: str) -> DataFrame:
+    """Report rows of the quarters 2023Q1 and 2022Q4."""
     return in_periods(_t(spark, base).financials, DASHBOARD_PERIODS)
 
 
 def financial_location_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly reports with their location rows folded into sorted sets."""
     return rollup_report_locations(quarterly_only(_t(spark, base).financials))
 
 
 def financial_location_rollup_nonblank(spark: SparkSession, base: str) -> DataFrame:
+    """The quarterly location roll-up without reports whose only area is empty."""
     return drop_blank_sets(financial_location_rollup(spark, base), PROJECT_AREA)
 
 
 def project_location_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Project records with their location rows folded into sorted sets."""
     return rollup_project_locations(_t(spark, base).projects)
 
 
 def distinct_projects(spark: SparkSession, base: str) -> DataFrame:
+    """Project rows with exact repeats removed."""
     return distinct_rows(_t(spark, base).projects)
 
 
