@@ -408,7 +408,7 @@ def event_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def _file_sink(spark: SparkSession) -> SearchSink:
     root = os.path.join(shared_work_dir(spark), "published", uuid.uuid4().hex)
-    return SearchSink(format="parquet", base_path=root)
+    return SearchSink(format="parquet", base_path=root, reliable_staging=True)
 
 
 def daily_load(spark: SparkSession, base: str) -> DataFrame:

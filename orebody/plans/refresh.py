@@ -38,6 +38,7 @@ from orebody.sources.search import (
     SearchSink,
     index_fanout,
 )
+from orebody.session import stage
 from orebody.sources.tables import Tables
 
 Published = list[tuple[str, str]]
@@ -95,7 +96,7 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
     companies, market_data = tables.companies, tables.market_data
     projects, financials = tables.projects, tables.financials
     # The quarterly report groups feed both the snapshot and the financial documents.
-    groups = report_groups(financials).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = stage(report_groups(financials), sink.reliable_staging)
     shared = {
         "company1": company_erp_lookup(companies),
         "state_stage_name": project_state_stage_name_lookup(projects),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime broadcast, partition
 # coalescing, skew splitting) and UTC timestamps.
@@ -57,3 +58,16 @@ def shared_work_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="orebody-work-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+
+
+def stage(df: DataFrame, reliable: bool = False) -> DataFrame:
+    """Materialise ``df`` once for several later uses.
+
+    ``reliable=True`` writes it to the shared checkpoint folder (``checkpoint()``): lineage is
+    cut and a lost executor costs a re-read, not a recomputation. Otherwise it is persisted in
+    executor memory and disk, and lost blocks are recomputed from lineage.
+    """
+    if reliable:
+        shared_work_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

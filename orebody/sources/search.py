@@ -11,10 +11,11 @@ import os
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orebody.session import stage
+
 SEARCH_FORMAT = "org.elasticsearch.spark.sql"
 
 # Index names per published subject. Daily and enriched jobs publish to the same indices
@@ -49,12 +50,14 @@ class SearchSink:
     ``format`` is the Spark data source; ``options`` are passed through unchanged (nodes,
     port, credentials, SSL, WAN-only for the search connector). With ``base_path`` set, an
     index is written to ``<base_path>/<index>`` (file formats); otherwise the index name is the
-    save target (the search connector's resource).
+    save target (the search connector's resource). ``reliable_staging`` makes fan-outs stage
+    their rows in the shared checkpoint folder rather than in executor storage.
     """
 
     format: str = SEARCH_FORMAT
     options: Mapping[str, str] = field(default_factory=dict)
     base_path: str | None = None
+    reliable_staging: bool = False
 
     def target(self, index: str) -> str:
         return os.path.join(self.base_path, index) if self.base_path else index
@@ -81,19 +84,22 @@ def index_fanout(
     indices: Sequence[str],
     sink: SearchSink,
     extra: Mapping[str, str] | None = None,
+    reliable: bool | None = None,
 ) -> list[str]:
     """Write the same rows to every index in turn, computing them once.
 
-    The rows are persisted for the duration of the fan-out, so every index receives the same
-    rows even when the plan picks rows in an unspecified order, and the sources are read once.
-    Repeated index names are rejected.
+    The rows are materialised for the duration of the fan-out, so every index receives the
+    same rows even when the plan picks rows in an unspecified order, and the sources are read
+    once. ``reliable=True`` stages them in the shared checkpoint folder instead of executor
+    storage (see ``orebody.session.stage``); by default the sink decides. Repeated index names
+    are rejected.
     """
     indices = list(indices)
     if len(set(indices)) != len(indices):
         raise ValueError(f"repeated targets in one publish call: {indices}")
     if len(indices) == 1:
         return [index_overwrite(df, indices[0], sink, extra)]
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = stage(df, sink.reliable_staging if reliable is None else reliable)
     try:
         return [index_overwrite(kept, index, sink, extra) for index in indices]
     finally:

@@ -34,6 +34,14 @@ def test_fanout_writes_the_same_rows_everywhere(spark, tmp_path):
     assert a == b == c and len(a) == 100
 
 
+def test_reliable_fanout_stages_in_the_checkpoint_folder(spark, tmp_path):
+    sink = SearchSink(format="parquet", base_path=str(tmp_path / "idx"), reliable_staging=True)
+    df = spark.range(50).selectExpr("id", "rand() AS r")
+    index_fanout(df, ["a", "b"], sink)
+    a, b = (_rows(spark, str(tmp_path / "idx" / x)) for x in "ab")
+    assert a == b and len(a) == 50
+
+
 def test_fanout_rejects_repeated_targets(spark, tmp_path):
     sink = SearchSink(format="parquet", base_path=str(tmp_path))
     with pytest.raises(ValueError):
