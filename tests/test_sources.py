@@ -31,3 +31,11 @@ def test_subscription_matches_whole_topic_names(spark):
     )
     assert sorted(r.topic for r in subscribed(log).collect()) == ["evt_", "evt_meetings"]
     assert topic_pattern("a.b") == "a.b.*"
+
+
+def test_command_line_writes_one_dataset(spark, tmp_path):
+    from orebody.__main__ import main
+
+    out = str(tmp_path / "snap")
+    assert main(["dataset", "financial_snapshot", "--base", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
