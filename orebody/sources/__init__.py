@@ -3,6 +3,7 @@
 from orebody.sources.jdbc import jdbc_append, jdbc_scan
 from orebody.sources.search import (
     SearchSink,
+    connector_options,
     index_fanout,
     index_options,
     index_overwrite,
@@ -13,6 +14,7 @@ from orebody.sources.tables import Tables, read_raw, read_table, table_path
 __all__ = [
     "SearchSink",
     "Tables",
+    "connector_options",
     "index_fanout",
     "index_options",
     "index_overwrite",

@@ -43,6 +43,28 @@ SHAREHOLDER_TEST_TARGETS = ["asx_test_shareholders_tier1", "asx_test_shareholder
 FINANCIAL_SINK_OPTIONS = {"es.mapping.rich.date": "false"}
 
 
+def connector_options(
+    nodes: str,
+    port: int | str = 9200,
+    user: str | None = None,
+    password: str | None = None,
+    ssl: bool = False,
+    wan_only: bool = False,
+) -> dict[str, str]:
+    """Search-connector options for a cluster address, basic auth, SSL and WAN-only access."""
+    opts = {
+        "es.nodes": nodes,
+        "es.port": str(port),
+        "es.net.ssl": str(ssl).lower(),
+        "es.nodes.wan.only": str(wan_only).lower(),
+    }
+    if user is not None:
+        opts["es.net.http.auth.user"] = user
+    if password is not None:
+        opts["es.net.http.auth.pass"] = password
+    return opts
+
+
 @dataclass(frozen=True)
 class SearchSink:
     """Where and how indices are written.

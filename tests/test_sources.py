@@ -39,3 +39,14 @@ def test_command_line_writes_one_dataset(spark, tmp_path):
     out = str(tmp_path / "snap")
     assert main(["dataset", "financial_snapshot", "--base", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_connector_options():
+    from orebody.sources import connector_options
+
+    # Made-up address and credentials for the test.
+    opts = connector_options("search.example", 9243, user="reader", password="not-a-secret", ssl=True, wan_only=True)
+    assert opts == {
+        "es.nodes": "search.example", "es.port": "9243", "es.net.ssl": "true", "es.nodes.wan.only": "true",
+        "es.net.http.auth.user": "reader", "es.net.http.auth.pass": "not-a-secret",
+    }
