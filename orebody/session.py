@@ -17,7 +17,9 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "orebody") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "orebody", driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for development and tests (no web UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -25,7 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "orebo
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", driver_memory)
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
