@@ -1,7 +1,7 @@
 """Command line: run a publishing run or write one dataset.
 
     python -m orebody daily   --base /data/snapshot --out /data/indices [--format parquet]
-    python -m orebody refresh --base /data/snapshot --out /data/indices --reliable
+    python -m orebody refresh --base /data/snapshot --out /data/indices
     python -m orebody dataset market_enriched --base /data/snapshot --out /data/market
 
 On a cluster, ship the package (``--py-files orebody.zip``) and submit ``orebody/__main__.py``
@@ -43,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder (file formats)")
     parser.add_argument("--format", default=None, help="sink format (default parquet with --out)")
     parser.add_argument("--option", action="append", default=[], help="sink option key=value")
-    parser.add_argument("--reliable", action="store_true", help="stage shared data in the checkpoint folder")
+    parser.add_argument(
+        "--in-memory", action="store_true", help="stage shared data in executor storage, not checkpoints"
+    )
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName(f"orebody-{args.what}")
@@ -62,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     sink = SearchSink(format=fmt, options=_options(args.option), base_path=args.out,
-                      reliable_staging=args.reliable)
+                      reliable_staging=not args.in_memory)
     run = refresh.daily_load if args.what == "daily" else refresh.enriched_refresh
     for job, target in run(Tables(spark, args.base), sink):
         print(f"{job}\t{sink.target(target)}")

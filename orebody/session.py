@@ -8,8 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime broadcast, partition
-# coalescing, skew splitting) and UTC timestamps.
+# coalescing, skew splitting), UTC timestamps, and removal of checkpoint files once their
+# frames are garbage (staged fan-outs write checkpoints).
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

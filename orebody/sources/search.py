@@ -72,14 +72,15 @@ class SearchSink:
     ``format`` is the Spark data source; ``options`` are passed through unchanged (nodes,
     port, credentials, SSL, WAN-only for the search connector). With ``base_path`` set, an
     index is written to ``<base_path>/<index>`` (file formats); otherwise the index name is the
-    save target (the search connector's resource). ``reliable_staging`` makes fan-outs stage
-    their rows in the shared checkpoint folder rather than in executor storage.
+    save target (the search connector's resource). With ``reliable_staging`` (the default)
+    fan-outs stage their rows in the shared checkpoint folder rather than in executor storage,
+    so a lost executor never forces the whole dataset to be recomputed.
     """
 
     format: str = SEARCH_FORMAT
     options: Mapping[str, str] = field(default_factory=dict)
     base_path: str | None = None
-    reliable_staging: bool = False
+    reliable_staging: bool = True
 
     def target(self, index: str) -> str:
         return os.path.join(self.base_path, index) if self.base_path else index

@@ -26,7 +26,7 @@ def test_overwrite_replaces_previous_contents(spark, tmp_path):
 
 
 def test_fanout_writes_the_same_rows_everywhere(spark, tmp_path):
-    sink = SearchSink(format="parquet", base_path=str(tmp_path))
+    sink = SearchSink(format="parquet", base_path=str(tmp_path), reliable_staging=False)
     df = spark.range(100).selectExpr("id", "rand() AS r")
     written = index_fanout(df, ["a", "b", "c"], sink)
     assert len(written) == 3
