@@ -14,6 +14,9 @@ Lookups (one row per key) are broadcast only after counting them against a row l
 beyond it the join falls back to a shuffle join, where adaptive execution splits skewed keys.
 The kept side of a one-to-many outer join cannot be broadcast, so ``expand_universe`` is
 planned as an inner join (broadcastable, skew-free) plus the lookup keys that have no facts.
+
+``broadcast_max_rows``: ``None`` takes the session setting ``orebody.lookups.broadcastMaxRows``
+or ``BROADCAST_MAX_ROWS``; 0 or less never broadcasts.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from pyspark.sql import functions as F
 from orebody.operators._names import select_names
 
 # Largest lookup, in rows, that is shipped whole to every task. A ticker lookup holds one
-# short row per listed company, far below this.
+# short row per listed company, far below this. A session can override it with the setting
+# below.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS_CONF = "orebody.lookups.broadcastMaxRows"
 
 # Lookups persisted by size checks, kept until ``release_lookups`` is called, and the ids
 # of the frames already checked (the held references keep those ids from being reused).
@@ -48,7 +53,7 @@ def check_no_clash(left: DataFrame, right: DataFrame, key: str) -> None:
         raise ValueError(f"both join sides carry columns {clash}; rename or drop them first")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
     The count is the size check: it materialises the (persisted) frame once, so the join
@@ -60,13 +65,20 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return sized_broadcasts([df], max_rows)[0]
 
 
-def sized_broadcasts(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+def sized_broadcasts(dfs: list[DataFrame], max_rows: int | None = None) -> list[DataFrame]:
     """``sized_broadcast`` for several frames, counted together in one Spark job.
 
     The frames' own stages (often single scans of different tables) then run side by side
-    instead of one job after another.
+    instead of one job after another. Without ``max_rows`` the limit is the session setting
+    ``orebody.lookups.broadcastMaxRows``, else ``BROADCAST_MAX_ROWS``; a limit of 0 or less
+    turns broadcasting off.
     """
-    if max_rows is None or max_rows <= 0:
+    if not dfs:
+        return []
+    if max_rows is None:
+        configured = dfs[0].sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
+        max_rows = int(configured) if configured else BROADCAST_MAX_ROWS
+    if max_rows <= 0:
         return list(dfs)
     with _LOCK:
         todo = [i for i, df in enumerate(dfs) if id(df) not in _CHECKED]
@@ -102,11 +114,11 @@ def release_lookups() -> None:
 
 
 def _maybe_broadcast(lookup: DataFrame, max_rows: int | None) -> DataFrame:
-    return sized_broadcast(lookup, max_rows) if max_rows else lookup
+    return lookup if max_rows is not None and max_rows <= 0 else sized_broadcast(lookup, max_rows)
 
 
 def enrich_left(
-    facts: DataFrame, lookup: DataFrame, key: str, broadcast_max_rows: int | None = BROADCAST_MAX_ROWS
+    facts: DataFrame, lookup: DataFrame, key: str, broadcast_max_rows: int | None = None
 ) -> DataFrame:
     """Keep every fact row and add the lookup's columns (null when no key matches).
 
@@ -117,7 +129,7 @@ def enrich_left(
 
 
 def enrich_right(
-    lookup: DataFrame, facts: DataFrame, key: str, broadcast_max_rows: int | None = BROADCAST_MAX_ROWS
+    lookup: DataFrame, facts: DataFrame, key: str, broadcast_max_rows: int | None = None
 ) -> DataFrame:
     """Keep every fact row; lookup columns first, then the key, then the fact columns."""
     check_no_clash(facts, lookup, key)
@@ -128,7 +140,7 @@ def enrich_right(
 
 
 def expand_universe(
-    lookup: DataFrame, facts: DataFrame, key: str, broadcast_max_rows: int | None = BROADCAST_MAX_ROWS
+    lookup: DataFrame, facts: DataFrame, key: str, broadcast_max_rows: int | None = None
 ) -> DataFrame:
     """Keep every lookup row: one row per matching fact, or one null-padded row when none.
 
@@ -150,7 +162,7 @@ def expand_universe(
 
 
 def universe_right(
-    facts: DataFrame, lookup: DataFrame, key: str, broadcast_max_rows: int | None = BROADCAST_MAX_ROWS
+    facts: DataFrame, lookup: DataFrame, key: str, broadcast_max_rows: int | None = None
 ) -> DataFrame:
     """Mirror of ``expand_universe``: the lookup is kept and gives the key.
 

@@ -97,7 +97,7 @@ LOOKUP = [("A", "a1"), ("B", "b1"), ("C", "c1")]
 FACTS = [(1, "A", 10.0), (2, "A", 11.0), (3, "B", None), (4, "D", 5.0), (5, None, 6.0)]
 
 
-@pytest.mark.parametrize("limit", [None, 1, 100])
+@pytest.mark.parametrize("limit", [0, 1, 100, None])
 def test_expand_universe_equals_left_join_of_lookup(spark, limit):
     lookup = spark.createDataFrame(LOOKUP, "k string, name string")
     facts = spark.createDataFrame(FACTS, "id long, k string, v double")
@@ -108,7 +108,7 @@ def test_expand_universe_equals_left_join_of_lookup(spark, limit):
     assert ("C", "c1", None, None) in _sorted(got)
 
 
-@pytest.mark.parametrize("limit", [None, 1, 100])
+@pytest.mark.parametrize("limit", [0, 1, 100, None])
 def test_universe_right_equals_right_join(spark, limit):
     lookup = spark.createDataFrame(LOOKUP, "k string, name string")
     facts = spark.createDataFrame(FACTS, "id long, k string, v double")
@@ -118,7 +118,7 @@ def test_universe_right_equals_right_join(spark, limit):
     assert _sorted(got) == _sorted(want)
 
 
-@pytest.mark.parametrize("limit", [None, 1, 100])
+@pytest.mark.parametrize("limit", [0, 1, 100, None])
 def test_enrich_left_keeps_every_fact(spark, limit):
     lookup = spark.createDataFrame(LOOKUP, "k string, name string")
     facts = spark.createDataFrame(FACTS, "id long, k string, v double")
@@ -138,6 +138,17 @@ def test_broadcast_only_below_the_row_limit(spark):
     assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
 
 
+def test_session_setting_caps_broadcast_lookups(spark):
+    lookup = spark.createDataFrame(LOOKUP, "k string, name string")
+    facts = spark.createDataFrame(FACTS, "id long, k string, v double")
+    spark.conf.set("orebody.lookups.broadcastMaxRows", "2")
+    try:
+        plan = enrich_left(facts, lookup, "k")._jdf.queryExecution().analyzed().toString().lower()
+        assert "broadcast" not in plan
+    finally:
+        spark.conf.unset("orebody.lookups.broadcastMaxRows")
+
+
 def test_join_rejects_clashing_columns(spark):
     a = spark.createDataFrame([("A", 1)], "k string, x int")
     b = spark.createDataFrame([("A", 2)], "k string, x int")

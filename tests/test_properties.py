@@ -48,7 +48,7 @@ LOOKUP = st.lists(st.sampled_from(["A", "B", "C", "D", "a"]), unique=True, max_s
 
 
 @SLOW
-@given(facts=FACTS, lookup=LOOKUP, limit=st.sampled_from([None, 1, 1000]))
+@given(facts=FACTS, lookup=LOOKUP, limit=st.sampled_from([0, 1, 1000, None]))
 def test_universe_join_matches_plain_left_join(spark, facts, lookup, limit):
     f = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(facts)], "id long, k string, v int")
     lk = spark.createDataFrame([(k, k.lower() + "!") for k in lookup], "k string, tag string")
