@@ -25,7 +25,7 @@ from orebody.plans import checks, daily, enriched, lookups, refresh, snapshot
 from orebody.schemas import DASHBOARD_PERIODS, PROJECT_AREA
 from orebody.session import shared_work_dir
 from orebody.sources.search import SearchSink, published_counts
-from orebody.sources.tables import Tables, read_raw
+from orebody.sources.tables import Tables, read_raw, table_path
 from orebody.streaming import events
 
 
@@ -391,7 +391,13 @@ def event_ingest(spark: SparkSession, base: str) -> DataFrame:
     """
     run = os.path.join(shared_work_dir(spark), "event_ingest", uuid.uuid4().hex)
     log_schema = read_raw(spark, base, "event_messages").schema
-    stream = events.log_file_stream(spark, base, log_schema, name_glob="event_messages.parquet")
+    log_path = table_path(base, "event_messages")
+    if os.path.isfile(log_path):
+        # A single local file: stream its folder, filtered to that file.
+        stream = events.log_file_stream(spark, base, log_schema, name_glob=os.path.basename(log_path))
+    else:
+        # A folder of log files, the usual layout at scale.
+        stream = events.log_file_stream(spark, log_path, log_schema)
     sink = events.quarantining_sink(
         events.batch_folder_sink(os.path.join(run, "events")),
         events.batch_folder_sink(os.path.join(run, "quarantine")),

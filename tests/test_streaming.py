@@ -85,3 +85,14 @@ def test_registered_ingestion_replays_the_whole_log(spark):
     appended = jobs.event_ingest(spark, base)
     expected = decode_events(subscribed(spark.read.parquet(os.path.join(base, "event_messages.parquet"))))
     assert _sorted(appended) == _sorted(expected)
+
+
+def test_registered_ingestion_reads_a_folder_of_log_files(spark, log_dir, tmp_path):
+    import shutil
+
+    from orebody import jobs
+
+    base = str(tmp_path / "tables")
+    shutil.copytree(log_dir, os.path.join(base, "event_messages.parquet"))
+    appended = jobs.event_ingest(spark, base)
+    assert _sorted(appended) == _sorted(decode_events(subscribed(spark.read.parquet(log_dir))))
