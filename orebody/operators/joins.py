@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from orebody.operators._names import select_names
 
 # Largest lookup, in rows, that is shipped whole to every task. A ticker lookup holds one
-# short row per listed company, far below this. A session can override it with the setting
+# short row per listed company (thousands of rows); at about 100 bytes a row the limit keeps a
+# broadcast near 50 MB. A session can override it with the setting
 # below.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_ROWS_CONF = "orebody.lookups.broadcastMaxRows"
 
 # Lookups persisted by size checks, kept until ``release_lookups`` is called, and the ids
