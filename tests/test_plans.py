@@ -53,3 +53,21 @@ def test_enriched_market_documents_do_not_shuffle_market_rows(spark):
     text = plan_text(df)
     assert "BroadcastHashJoin LeftOuter" in text and "BroadcastHashJoin Inner" in text
     assert "SortMergeJoin" not in text
+
+
+def test_sort_spreads_a_hot_ticker_over_several_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from orebody.operators import sort_by_ticker
+
+    rows = [(i, "HOT" if i % 3 == 0 else f"T{i % 97:02d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, ASX string").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = sort_by_ticker(df, then=["id"]).withColumn("part", F.spark_partition_id())
+        hot_parts = placed.where("ASX = 'HOT'").select("part").distinct().count()
+        by_ticker_only = sort_by_ticker(df).withColumn("part", F.spark_partition_id())
+        assert by_ticker_only.where("ASX = 'HOT'").select("part").distinct().count() == 1
+        assert hot_parts > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
