@@ -71,3 +71,32 @@ def test_sort_spreads_a_hot_ticker_over_several_ranges(spark):
         assert hot_parts > 1
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_shuffle_fallback_splits_a_hot_ticker(spark):
+    from orebody.operators import enrich_left, expand_universe
+
+    facts = spark.createDataFrame(
+        [(i, "HOT" if i % 3 == 0 else f"T{i % 50:02d}", float(i)) for i in range(30000)],
+        "id long, k string, v double",
+    )
+    lookup = spark.createDataFrame([(f"T{i:02d}", i) for i in range(50)] + [("HOT", -1)], "k string, n int")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        for df in (enrich_left(facts, lookup, "k", broadcast_max_rows=0),
+                   expand_universe(lookup, facts, "k", broadcast_max_rows=0)):
+            assert len(df.collect()) == 30000
+            text = plan_text(df)
+            assert "SortMergeJoin" in text and "skew=true" in text.replace(" ", "").lower()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
