@@ -53,9 +53,10 @@ def test_sink_target_names():
     assert SearchSink(format="parquet", base_path="/x").target("projects") == "/x/projects"
 
 
-def test_daily_load_publishes_every_subject(spark, tmp_path):
+@pytest.mark.parametrize("tables_name", ["sf0.001", "odd"])
+def test_daily_load_publishes_every_subject(spark, tmp_path, tables_name):
     sink = SearchSink(format="parquet", base_path=str(tmp_path))
-    tables = Tables(spark, data_dir("sf0.001"))
+    tables = Tables(spark, data_dir(tables_name))
     done = refresh.daily_load(tables, sink)
     assert len(done) == 28
     assert len({t for _, t in done}) == 28
