@@ -195,12 +195,19 @@ def company_projects(
     commodities (so rows may repeat after the split).
 
     Plan: the location sets of a pair group depend only on the project part of the pair, so
-    the project rows are folded first (one shuffle of the project table), and the reports are
-    reduced to their distinct (ticker, balance, spending) values in the chosen quarters before
+    the project rows of listed tickers are folded first (one shuffle of those rows), and the
+    reports are reduced to their distinct (ticker, balance, spending) values in the chosen quarters before
     the many-to-many join. Period and the signed amounts are not output, so rows that differ
     only in them would collapse in the final de-duplication anyway.
     """
-    folded = rollup_project_locations(projects)
+    company1 = company1 if company1 is not None else company_erp_lookup(companies)
+    cap1 = cap1 if cap1 is not None else market_cap_lookup(market_data)
+    company1, cap1 = sized_broadcasts([company1, cap1])
+    # Only listed tickers survive the universe join; dropping the other project rows first
+    # (a map-side semi-join against the broadcast tickers) shrinks the fold's shuffle and
+    # leaves every kept group unchanged, since the ticker is part of the group key.
+    listed = company1.select(F.col(TICKER).alias(PROJECT_TICKER))
+    folded = rollup_project_locations(projects.join(listed, PROJECT_TICKER, "left_semi"))
     base = _company_projects_base(companies, folded, market_data, company1, cap1)
     base = base.withColumns(
         {
