@@ -196,9 +196,9 @@ def company_projects(
 
     Plan: the location sets of a pair group depend only on the project part of the pair, so
     the project rows of listed tickers are folded first (one shuffle of those rows), and the
-    reports are reduced to their distinct (ticker, balance, spending) values in the chosen quarters before
-    the many-to-many join. Period and the signed amounts are not output, so rows that differ
-    only in them would collapse in the final de-duplication anyway.
+    reports are reduced to their distinct (ticker, balance, spending) values in the chosen
+    quarters before the many-to-many join. Period and the signed amounts are not output, so
+    rows that differ only in them would collapse in the final de-duplication anyway.
     """
     company1 = company1 if company1 is not None else company_erp_lookup(companies)
     cap1 = cap1 if cap1 is not None else market_cap_lookup(market_data)
