@@ -3,6 +3,7 @@
     python -m orebody daily   --base /data/snapshot --out /data/indices [--format parquet]
     python -m orebody refresh --base /data/snapshot --out /data/indices
     python -m orebody dataset market_enriched --base /data/snapshot --out /data/market
+    python -m orebody dataset market_enriched --base /data/snapshot --explain
 
 On a cluster, ship the package (``--py-files orebody.zip``) and submit ``orebody/__main__.py``
 with the same arguments.
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder (file formats)")
     parser.add_argument("--format", default=None, help="sink format (default parquet with --out)")
     parser.add_argument("--option", action="append", default=[], help="sink option key=value")
+    parser.add_argument("--explain", action="store_true", help="print the dataset's plan instead of writing it")
     parser.add_argument(
         "--in-memory", action="store_true", help="stage shared data in executor storage, not checkpoints"
     )
@@ -58,6 +60,9 @@ def main(argv: list[str] | None = None) -> int:
         fn = getattr(jobs, args.name or "", None)
         if not callable(fn) or args.name.startswith("_"):
             raise SystemExit(f"unknown dataset {args.name!r}")
+        if args.explain:
+            fn(spark, args.base).explain("formatted")
+            return 0
         if not args.out:
             raise SystemExit("--out is required for a dataset")
         fn(spark, args.base).write.mode("overwrite").format(fmt).options(**_options(args.option)).save(args.out)

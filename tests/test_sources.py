@@ -50,3 +50,10 @@ def test_connector_options():
         "es.nodes": "search.example", "es.port": "9243", "es.net.ssl": "true", "es.nodes.wan.only": "true",
         "es.net.http.auth.user": "reader", "es.net.http.auth.pass": "not-a-secret",
     }
+
+
+def test_command_line_prints_a_plan(spark, capsys):
+    from orebody.__main__ import main
+
+    assert main(["dataset", "report_spending", "--base", data_dir("sf0.001"), "--explain"]) == 0
+    assert "ReadSchema" in capsys.readouterr().out
