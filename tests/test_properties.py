@@ -74,3 +74,46 @@ def test_first_per_key_and_rollup_match_python(spark, rows):
         if a is not None:
             want_sets[k].add(a)
     assert sets == {k: sorted(v) for k, v in want_sets.items()}
+
+
+REPORT_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["AA", "BB", None]),
+        st.sampled_from(["2023Q1", "2023Q2", "2022FY", None]),
+        st.sampled_from([1.0, 2.0]),
+        st.one_of(st.none(), st.sampled_from(["", "WA", " "])),
+    ),
+    max_size=30,
+)
+
+
+@SLOW
+@given(rows=REPORT_ROWS)
+def test_snapshot_matches_python(spark, rows):
+    from orebody.plans.snapshot import financial_snapshot, report_groups
+    from orebody.sources.tables import Tables
+    from tests.helpers import data_dir
+
+    template = Tables(spark, data_dir("sf0.001")).financials
+    names = template.columns
+    data = []
+    for i, (asx, period, bank, area) in enumerate(rows):
+        values = {"FinancialsID": i, "ASX": asx, "Period": period, "BankBalance": bank, "ProjectArea": area}
+        data.append(tuple(values.get(c) for c in names))
+    fin = spark.createDataFrame(data, template.schema)
+
+    groups = {}
+    for i, (asx, period, bank, area) in enumerate(rows):
+        if asx is None or period is None or not any(q in period for q in ("Q1", "Q2", "Q3", "Q4")):
+            continue
+        g = groups.setdefault((asx, period, bank), {"first": i, "areas": set()})
+        g["first"] = min(g["first"], i)
+        if area is not None:
+            g["areas"].add(area)
+    want = {}
+    for (asx, _, bank), g in sorted(groups.items(), key=lambda kv: kv[1]["first"]):
+        if g["areas"] != {""} and asx not in want:
+            want[asx] = bank
+    direct = {r.ASX: r.BankBalance for r in financial_snapshot(fin).collect()}
+    grouped = {r.ASX: r.BankBalance for r in financial_snapshot(fin, groups=report_groups(fin)).collect()}
+    assert direct == grouped == want
