@@ -86,8 +86,8 @@ def _most_frequent(counts: DataFrame, limit: int) -> list[tuple[bytes, int]]:
         held, lowest = held + row["words"], row["level"]
     if lowest is None:
         return []
-    found = counts.where(level >= F.lit(lowest)).toPandas()
-    return sorted(zip(found["word"].map(bytes), found["n"].tolist()), key=lambda x: (-x[1], x[0]))
+    found = counts.where(level >= F.lit(lowest)).select("word", "n").toArrow()
+    return sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
 
 
 def _pairs(docs: DataFrame, text_column: str, places: dict[bytes, int]) -> DataFrame:
@@ -193,8 +193,8 @@ def _best_classes(blocks: DataFrame, classes: np.ndarray, matrix: np.ndarray, tu
         best = gain[:, : size - 1].argmax(1) if len(words) else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), pa.array(best, pa.int32())], ["word", "class"])
 
-    found = blocks.mapInArrow(moved, "word int, class int").toPandas()
-    return dict(zip(found["word"].tolist(), found["class"].tolist()))
+    found = blocks.mapInArrow(moved, "word int, class int").toArrow()
+    return dict(zip(found["word"].to_pylist(), found["class"].to_pylist()))
 
 
 def exchange_classes(

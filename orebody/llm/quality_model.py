@@ -161,7 +161,7 @@ def fit_quality_model(
     texts = docs.select(key.alias("id"), utf8(text_column).alias("data"), _metadata(docs, metadata).alias("more"))
     sample = (
         texts.join(F.broadcast(marked), F.col("id") == F.col("labelled")).limit(sample_rows)
-        .select("id", "label", vectors("data", "more").alias("v")).select("id", "label", "v.*").toPandas()
+        .select("id", "label", vectors("data", "more").alias("v")).select("id", "label", "v.*").toArrow().to_pandas()
         .sort_values("id", kind="stable")
     )
     rows = [(np.asarray(a, np.int64), np.asarray(b, np.float64)) for a, b in zip(sample["places"], sample["entry_values"])]

@@ -7,11 +7,12 @@ bits, and groups are the connected components of those links.
 Finding the links without comparing all pairs:
 
 1. Equal fingerprints collapse to one row, so thousands of exact copies cost one.
-2. Each fingerprint is cut into segments and mapped to the vector of the segments' bit counts.
+2. Each fingerprint is cut into two-bit segments and mapped to the vector of their bit counts.
    The Manhattan distance of two vectors never exceeds the fingerprints' bit distance, so
    linked fingerprints lie within two steps on that grid. Two points within two steps share a
    cell that is at most one step from each; a range join on those cells finds every
-   fingerprint that has a neighbour in range. Most fingerprints have none and stop here.
+   fingerprint that has a neighbour in range. Most fingerprints have none and stop here: two
+   random ones are in range with a probability of about 5e-11.
 3. What is left is verified exactly. Fingerprints differ in at most two bits exactly when
    flipping at most one bit of each can give the same value. All fingerprints around such a
    value are therefore linked to each other, and linking each to the smallest of them keeps
@@ -34,9 +35,6 @@ from orebody.session import stage
 
 BITS = 64
 HASH_SEED = 42
-# Bits per grid segment: 16 segments of 4 bits keep unrelated fingerprints in different cells
-# (two random ones share a range with a probability of about 5e-7) at 33 cells a fingerprint.
-SEGMENT_BITS = 4
 # Hashes unpacked to bits at a time, which bounds memory on very long texts.
 _BLOCK = 1 << 16
 
@@ -82,34 +80,34 @@ def simhash(text: str | Column, shingle_words: int = 3) -> Column:
     return fingerprint.asNondeterministic()(utf8(text))
 
 
+def _signed(value: int) -> int:
+    """An unsigned 64-bit number as the signed one with the same bits."""
+    return value - (1 << 64) if value >> 63 else value
+
+
 def hex16(value: str | Column) -> Column:
     """A signed 64-bit number as 16 lower-case hex digits of its unsigned value."""
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
-def grid_cells(fingerprint: Column, segment_bits: int = SEGMENT_BITS) -> Column:
+def grid_cells(fingerprint: Column) -> Column:
     """Grid cells within one step of a fingerprint's vector of segment bit counts.
 
-    A vector is packed into one number, a count per segment, so that neighbouring cells are
-    sums with one unit of one segment. Segments of 4 bits count up to 4, and with the steps
-    from -1 to 5; each takes a base-7 digit after adding one.
+    The vector is one number with the count (0 to 2) of each two-bit segment in two bits. A step
+    changes one count by one; steps that would leave the grid are dropped.
     """
-    parts = BITS // segment_bits
-    base = segment_bits + 3
-    units = [base**i % (1 << 64) for i in range(parts)]
-    units = [u - (1 << 64) if u >= 1 << 63 else u for u in units]
-    mask = (1 << segment_bits) - 1
-    centre = F.lit(0).cast("long")
-    for i, unit in enumerate(units):
-        count = F.bit_count(F.shiftrightunsigned(fingerprint, i * segment_bits).bitwiseAND(F.lit(mask).cast("long")))
-        centre = centre + count.cast("long") * F.lit(unit).cast("long")
-    steps = [0] + units + [-u for u in units]
-    return F.transform(F.array(*[F.lit(s).cast("long") for s in steps]), lambda step: centre + step)
+    low = F.lit(0x5555555555555555).cast("long")
+    next_bit = F.shiftrightunsigned(fingerprint, 1)
+    both, one = fingerprint.bitwiseAND(next_bit).bitwiseAND(low), fingerprint.bitwiseXOR(next_bit).bitwiseAND(low)
+    centre = F.shiftleft(both, 1).bitwiseOR(one)
+    steps = [0] + [_signed(change << i) for i in range(0, BITS, 2) for change in (1, 3)]
+    cells = F.transform(F.array(*[F.lit(s).cast("long") for s in steps]), lambda step: centre.bitwiseXOR(step))
+    return F.filter(cells, lambda c: c.bitwiseAND(F.shiftrightunsigned(c, 1)).bitwiseAND(low) == 0)
 
 
 def bit_neighbours(fingerprint: Column) -> Column:
     """The fingerprint itself and its 64 values with one bit flipped."""
-    masks = [0] + [(1 << i) - ((1 << 64) if i == 63 else 0) for i in range(BITS)]
+    masks = [0] + [_signed(1 << i) for i in range(BITS)]
     return F.transform(F.array(*[F.lit(m).cast("long") for m in masks]), lambda m: fingerprint.bitwiseXOR(m))
 
 
@@ -129,7 +127,12 @@ def fingerprint_links(prints: DataFrame, column: str = "print") -> DataFrame:
     Every returned pair is at most two bits apart, and any two fingerprints at most two bits
     apart are connected through them. Repeated and null fingerprints add nothing.
     """
-    points = prints.select(F.col(f"`{column}`").alias("print")).where("print is not null").distinct()
+    # As many tasks as a shuffle has: each small row gives some fifty cells.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = (
+        prints.select(F.col(f"`{column}`").alias("print")).where("print is not null")
+        .repartition(tasks, "print").distinct()
+    )
     spread, crowded = _shared(points, grid_cells(F.col("print")))
     near = stage(spread.join(crowded.select("cell"), "cell", "left_semi").select("print").distinct(), reliable=True)
     around, centres = _shared(near, bit_neighbours(F.col("print")))
