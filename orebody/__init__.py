@@ -14,7 +14,7 @@ Layout:
 - ``streaming``: the event decode / quarantine / append flow for Structured Streaming.
 - ``jobs``: one function per published dataset, taking ``(spark, base_path)``.
 
-Every transformation is a lazy Spark plan built from built-in functions; nothing is collected
+Every transformation is a Spark plan built from built-in functions; nothing but row counts is collected
 to the driver.
 """
 

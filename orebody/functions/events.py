@@ -23,6 +23,19 @@ def parse_json(text: Column | str, schema: StructType) -> Column:
     return F.from_json(as_column(text), schema, {"mode": "PERMISSIVE"})
 
 
+# Spark's JSON reader is lenient by default; these options hold it to the standard.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object; false for null, empty, invalid JSON or non-objects."""
-    return F.coalesce(F.json_object_keys(as_column(text)).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON object; false for anything else and null.
+
+    The key listing only looks at the start of a text. Two strict parses settle the rest: as the
+    single item of a list, so that a second value after the object shows, and as a field of an
+    object, so that text after it makes the whole invalid.
+    """
+    raw = as_column(text)
+    items = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<string>", _STRICT)
+    field = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), "v string", _STRICT)
+    valid = F.json_object_keys(raw).isNotNull() & (F.size(items) == 1) & field["v"].isNotNull()
+    return F.coalesce(valid, F.lit(False))

@@ -1,8 +1,8 @@
 """Every dataset the library produces, as a function of ``(spark, base)``.
 
 ``base`` is the folder holding the source tables as ``<name>.parquet``. Each function reads
-what it needs (decimals normalised), builds its plan and returns a lazy DataFrame; nothing is
-collected. Publishing runs (``daily_load``, ``enriched_refresh``, ``publish_fanout``) write to
+what it needs (decimals normalised), builds its plan and returns a DataFrame. Functions that join
+lookups compute and measure those when called; the rest of the plan is lazy. Publishing runs (``daily_load``, ``enriched_refresh``, ``publish_fanout``) write to
 file-format indices under the session's shared work folder and return what they published.
 """
 
@@ -19,6 +19,7 @@ from orebody.operators.amounts import absolute_amounts
 from orebody.operators.columns import fill_numeric
 from orebody.operators.dedup import distinct_rows
 from orebody.operators.filters import drop_blank_sets, drop_incomplete, in_periods, quarterly_only
+from orebody.operators.normalize import normalize_decimals
 from orebody.operators.rollup import rollup_project_locations, rollup_report_locations
 from orebody.operators.sort import sort_by_ticker
 from orebody.plans import checks, daily, enriched, lookups, refresh, snapshot
@@ -29,6 +30,10 @@ from orebody.sources.tables import Tables, read_raw, table_path
 from orebody.streaming import events
 
 
+# Log files that one micro-batch of the replayed ingestion takes, in bytes.
+INGEST_BATCH_BYTES = 4 * 1024**3
+
+
 def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
@@ -134,7 +139,8 @@ def start_cap_distinct_count_approx(spark: SparkSession, base: str) -> DataFrame
 
 def financials_deduplicated(spark: SparkSession, base: str) -> DataFrame:
     """Report rows with reloaded copies (equal apart from the id) collapsed onto the smallest id."""
-    return checks.financials_deduplicated(_t(spark, base).financials)
+    # Rows are compared as stored; casting first would merge amounts that differ slightly.
+    return normalize_decimals(checks.financials_deduplicated(read_raw(spark, base, "financials")))
 
 
 # Daily documents.
@@ -360,7 +366,8 @@ def project_location_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_projects(spark: SparkSession, base: str) -> DataFrame:
     """Project rows with exact repeats removed."""
-    return distinct_rows(_t(spark, base).projects)
+    # Rows are compared as stored; casting first would merge amounts that differ slightly.
+    return normalize_decimals(distinct_rows(read_raw(spark, base, "projects")))
 
 
 # Events.
@@ -394,10 +401,12 @@ def event_ingest(spark: SparkSession, base: str) -> DataFrame:
     log_path = table_path(base, "event_messages")
     if os.path.isfile(log_path):
         # A single local file: stream its folder, filtered to that file.
-        stream = events.log_file_stream(spark, base, log_schema, name_glob=os.path.basename(log_path))
+        stream = events.log_file_stream(
+            spark, base, log_schema, name_glob=os.path.basename(log_path), max_bytes_per_trigger=INGEST_BATCH_BYTES
+        )
     else:
         # A folder of log files, the usual layout at scale.
-        stream = events.log_file_stream(spark, log_path, log_schema)
+        stream = events.log_file_stream(spark, log_path, log_schema, max_bytes_per_trigger=INGEST_BATCH_BYTES)
     sink = events.quarantining_sink(
         events.batch_folder_sink(os.path.join(run, "events")),
         events.batch_folder_sink(os.path.join(run, "quarantine")),

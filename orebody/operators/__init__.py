@@ -22,7 +22,6 @@ from orebody.operators.joins import (
     enrich_right,
     expand_universe,
     join_periods,
-    release_lookups,
     sized_broadcast,
     sized_broadcasts,
     universe_right,
@@ -54,7 +53,6 @@ __all__ = [
     "normalize_decimals",
     "preview",
     "quarterly_only",
-    "release_lookups",
     "rename_columns",
     "rollup_project_locations",
     "rollup_report_locations",

@@ -21,26 +21,25 @@ or ``BROADCAST_MAX_ROWS``; 0 or less never broadcasts.
 
 from __future__ import annotations
 
-import threading
+import weakref
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orebody.operators._names import select_names
+from orebody.session import shared_work_dir, stage
 
-# Largest lookup, in rows, that is shipped whole to every task. A ticker lookup holds one
-# short row per listed company (thousands of rows); at about 100 bytes a row the limit keeps a
-# broadcast near 50 MB. A session can override it with the setting
-# below.
+# Largest lookup, in rows and in bytes, that is shipped whole to every task. A ticker lookup
+# holds one short row per listed company (thousands of rows). A session can override the rows
+# with the setting below.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 BROADCAST_MAX_ROWS_CONF = "orebody.lookups.broadcastMaxRows"
 
-# Lookups persisted by size checks, kept until ``release_lookups`` is called, and the ids
-# of the frames already checked (the held references keep those ids from being reused).
-_HELD: list[DataFrame] = []
-_CHECKED: set[int] = set()
-_LOCK = threading.Lock()
+# Frames that a size check returned and that are still in use: they are not checked again.
+_SIZED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def _q(name: str):
@@ -55,65 +54,54 @@ def check_no_clash(left: DataFrame, right: DataFrame, key: str) -> None:
 
 
 def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+    """Compute ``df`` once and mark it for broadcast if it is small.
 
-    The count is the size check: it materialises the (persisted) frame once, so the join
-    reuses it instead of recomputing it. Beyond the limit the frame is released and returned
-    unmarked, and Spark plans a shuffle join. Persisted lookups stay cached (at most
-    ``max_rows`` rows each) until ``release_lookups``; releasing early is safe, the plan then
-    recomputes them. A frame returned by an earlier check is returned as it is.
+    The rows are written to the shared checkpoint folder and measured there. A frame within the
+    limits of rows and bytes is marked for broadcast; a larger one is returned unmarked, still
+    computed only once, and Spark plans a shuffle join. Written rows belong to the returned frame
+    alone: no other query picks them up, and a later call reads the sources anew. A frame
+    that an earlier check returned is returned as it is.
     """
     return sized_broadcasts([df], max_rows)[0]
 
 
+def _size(df: DataFrame, place: int) -> DataFrame:
+    """Rows and bytes of one frame: text by its length, other values by eight bytes."""
+    width = reduce(
+        lambda a, b: a + b,
+        [F.coalesce(F.octet_length(_q(c)), F.lit(0)) if t == "string" else F.lit(8) for c, t in df.dtypes],
+        F.lit(16),
+    )
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(width.cast("long")).alias("bytes")).withColumn("place", F.lit(place))
+
+
 def sized_broadcasts(dfs: list[DataFrame], max_rows: int | None = None) -> list[DataFrame]:
-    """``sized_broadcast`` for several frames, counted together in one Spark job.
+    """``sized_broadcast`` for several frames, computed side by side and measured in one job.
 
-    The frames' own stages (often single scans of different tables) then run side by side
-    instead of one job after another. Without ``max_rows`` the limit is the session setting
-    ``orebody.lookups.broadcastMaxRows``, else ``BROADCAST_MAX_ROWS``; a limit of 0 or less
-    turns broadcasting off.
+    Without ``max_rows`` the limit is the session setting ``orebody.lookups.broadcastMaxRows``,
+    else ``BROADCAST_MAX_ROWS``; a limit of 0 or less turns broadcasting off.
     """
     if not dfs:
         return []
     if max_rows is None:
         configured = dfs[0].sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
         max_rows = int(configured) if configured else BROADCAST_MAX_ROWS
-    if max_rows <= 0:
-        return list(dfs)
-    with _LOCK:
-        todo = [i for i, df in enumerate(dfs) if id(df) not in _CHECKED]
-    if not todo:
+    todo = [i for i, df in enumerate(dfs) if df not in _SIZED]
+    if max_rows <= 0 or not todo:
         return list(dfs)
-    kept = {i: dfs[i].persist(StorageLevel.MEMORY_AND_DISK) for i in todo}
-    counts = None
-    for i, df in kept.items():
-        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        counts = part if counts is None else counts.unionByName(part)
-    sizes = {r["i"]: r["n"] for r in counts.collect()}
+    shared_work_dir(dfs[0].sparkSession)
+    with ThreadPoolExecutor(len(todo)) as pool:
+        staged = dict(zip(todo, pool.map(lambda i: stage(dfs[i], reliable=True), todo)))
+    sizes = reduce(DataFrame.unionByName, [_size(df, i) for i, df in staged.items()]).collect()
     out = list(dfs)
-    for i, df in kept.items():
-        if sizes[i] <= max_rows:
-            marked = F.broadcast(df)
-            with _LOCK:
-                _HELD.extend([df, marked])
-                _CHECKED.update({id(df), id(marked)})
-            out[i] = marked
-        else:
-            df.unpersist()
+    for row in sizes:
+        df = staged[row["place"]]
+        small = row["rows"] <= max_rows and (row["bytes"] or 0) <= BROADCAST_MAX_BYTES
+        out[row["place"]] = F.broadcast(df) if small else df
+        _SIZED.add(out[row["place"]])
     return out
 
 
-def release_lookups() -> None:
-    """Unpersist every lookup cached by ``sized_broadcast`` so far."""
-    with _LOCK:
-        held = list(_HELD)
-        _HELD.clear()
-        _CHECKED.clear()
-    for df in held:
-        df.unpersist()
-
-
 def _maybe_broadcast(lookup: DataFrame, max_rows: int | None) -> DataFrame:
     return lookup if max_rows is not None and max_rows <= 0 else sized_broadcast(lookup, max_rows)
 

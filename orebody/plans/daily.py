@@ -7,6 +7,7 @@ Apart from the contact de-duplication (a shuffle on the contact name) and the st
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orebody.functions.lists import split_commodities, split_locations
 from orebody.operators._names import select_names
@@ -110,5 +111,8 @@ def market_preview(market_data: DataFrame, projects: DataFrame, n: int = 20) ->
 
     For a quick look only: the zeros never reach published documents.
     """
-    rows = fill_numeric(market_with_project(market_data, projects), 0)
-    return preview(rows, n, [TICKER, MARKET_ID])
+    first = preview(market_data, n, [TICKER, MARKET_ID])
+    # At most n tickers, so only their projects are looked up.
+    tickers = first.select(F.col(TICKER).alias(PROJECT_TICKER)).distinct()
+    wanted = projects.join(F.broadcast(tickers), PROJECT_TICKER, "left_semi")
+    return preview(fill_numeric(market_with_project(first, wanted), 0), n, [TICKER, MARKET_ID])

@@ -1,19 +1,18 @@
 """Publishing runs: the daily reload and the enriched refresh.
 
 A run computes each subject's dataset and replaces the contents of that subject's indices.
-The enriched refresh builds the lookups and snapshots once, persists them (they are one row
-per ticker) and shares them across the seven jobs, instead of recomputing them per job and
-per index.
+The enriched refresh builds the lookups and snapshots once (they are one row per ticker),
+checks their sizes once and shares them across the seven jobs, instead of recomputing them per
+job and per index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from orebody.operators.joins import release_lookups
+from orebody.operators.joins import sized_broadcasts
 from orebody.plans import daily, enriched
 from orebody.plans.lookups import (
     company_erp_lookup,
@@ -50,9 +49,14 @@ def publish(
     targets: list[str],
     sink: SearchSink,
     extra: dict[str, str] | None = None,
+    reread: bool = False,
 ) -> Published:
-    """Build one dataset and write it to all its targets. Returns ``(name, index)`` pairs."""
-    index_fanout(build(), targets, sink, extra)
+    """Build one dataset and write it to all its targets. Returns ``(name, index)`` pairs.
+
+    ``reread`` suits datasets that only map their source's rows: each target reads the source
+    again, which costs less than staging a copy.
+    """
+    index_fanout(build(), targets, sink, extra, reread=reread)
     return [(name, t) for t in targets]
 
 
@@ -62,18 +66,14 @@ def daily_load(tables: Tables, sink: SearchSink) -> Published:
     Each job overwrites its targets; the financial and shareholder documents also go to their
     test copies.
     """
-    try:
-        return _daily_load(tables, sink)
-    finally:
-        release_lookups()
-
-
-def _daily_load(tables: Tables, sink: SearchSink) -> Published:
     done: Published = []
-    done += publish("market_daily", lambda: daily.market_daily(tables.market_data), MARKET_TARGETS, sink)
-    done += publish("projects_daily", lambda: daily.projects_daily(tables.projects), PROJECT_TARGETS, sink)
+    done += publish("market_daily", lambda: daily.market_daily(tables.market_data), MARKET_TARGETS, sink, reread=True)
+    done += publish(
+        "projects_daily", lambda: daily.projects_daily(tables.projects), PROJECT_TARGETS, sink, reread=True
+    )
     done += publish(
-        "capital_raises_daily", lambda: daily.capital_raises_daily(tables.capital_raises), RAISE_TARGETS, sink
+        "capital_raises_daily", lambda: daily.capital_raises_daily(tables.capital_raises), RAISE_TARGETS, sink,
+        reread=True,
     )
     done += publish("directors_daily", lambda: daily.directors_daily(tables.directors), DIRECTOR_TARGETS, sink)
     done += publish(
@@ -107,7 +107,7 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
         "snapshot": financial_snapshot(financials, groups=groups),
         "snapshot_raw": financial_snapshot_raw(financials),
     }
-    shared = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in shared.items()}
+    shared = dict(zip(shared, sized_broadcasts(list(shared.values()))))
     try:
         done: Published = []
         done += publish(
@@ -176,12 +176,9 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
         )
         return done
     finally:
-        for v in shared.values():
-            v.unpersist()
         groups.unpersist()
-        release_lookups()
 
 
 def publish_fanout(tables: Tables, sink: SearchSink) -> Published:
     """Publish the daily market documents to every market index in turn."""
-    return publish("market_daily", lambda: daily.market_daily(tables.market_data), MARKET_TARGETS, sink)
+    return publish("market_daily", lambda: daily.market_daily(tables.market_data), MARKET_TARGETS, sink, reread=True)

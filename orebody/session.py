@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +78,19 @@ def stage(df: DataFrame, reliable: bool = False) -> DataFrame:
         shared_work_dir(df.sparkSession)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+@contextmanager
+def staged_rows(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df`` written once to a folder of their own and read back.
+
+    The folder lies under the shared work folder and is removed at the end of the block.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_work_dir(spark)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

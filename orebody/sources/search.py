@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orebody.session import stage
+from orebody.session import stage, staged_rows
 
 SEARCH_FORMAT = "org.elasticsearch.spark.sql"
 
@@ -108,21 +108,25 @@ def index_fanout(
     sink: SearchSink,
     extra: Mapping[str, str] | None = None,
     reliable: bool | None = None,
+    reread: bool = False,
 ) -> list[str]:
-    """Write the same rows to every index in turn, computing them once.
+    """Write the same rows to every index in turn.
 
-    The rows are materialised for the duration of the fan-out, so every index receives the
-    same rows even when the plan picks rows in an unspecified order, and the sources are read
-    once. ``reliable=True`` stages them in the shared checkpoint folder instead of executor
-    storage (see ``orebody.session.stage``); by default the sink decides. Repeated index names
-    are rejected.
+    The rows are computed once and kept for the duration of the fan-out, so every index receives
+    the same rows even when the plan picks rows in an unspecified order. ``reliable=True`` keeps
+    them as files in the shared work folder, ``False`` in executor storage; by default the sink
+    decides. ``reread=True`` keeps nothing and runs the plan for every index: right for plans that
+    only map their source's rows. Repeated index names are rejected.
     """
     indices = list(indices)
     if len(set(indices)) != len(indices):
         raise ValueError(f"repeated targets in one publish call: {indices}")
-    if len(indices) == 1:
-        return [index_overwrite(df, indices[0], sink, extra)]
-    kept = stage(df, sink.reliable_staging if reliable is None else reliable)
+    if reread or len(indices) == 1:
+        return [index_overwrite(df, index, sink, extra) for index in indices]
+    if sink.reliable_staging if reliable is None else reliable:
+        with staged_rows(df) as kept:
+            return [index_overwrite(kept, index, sink, extra) for index in indices]
+    kept = stage(df)
     try:
         return [index_overwrite(kept, index, sink, extra) for index in indices]
     finally:

@@ -65,17 +65,21 @@ def log_file_stream(
     schema: StructType,
     name_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of stored message-log files (Parquet with the Kafka source's columns).
 
     New files under ``folder`` (optionally only those matching ``name_glob``) are picked up
-    as they arrive; a checkpointed query processes each file once.
+    as they arrive; a checkpointed query processes each file once. A limit of files or bytes
+    per trigger splits a backlog into several micro-batches; every file is still read.
     """
     reader = spark.readStream.schema(schema)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
