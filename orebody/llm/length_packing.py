@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orebody.llm.text import drop_names, free_name, word_count
+from orebody.operators.joins import sized_broadcast
 from orebody.session import stage
 
 RESULTS = ["piece", "start", "length", "bucket", "batch", "slot"]
-# Sequences per numbering group: a bucket of any size is numbered in groups of about this many.
+# Sequences per numbering group, at most: a bucket of any size is numbered in parts.
 GROUP_ROWS = 100_000
 
 
@@ -100,20 +101,22 @@ def pack_by_length(
     bucket = F.lit(bounds[-1])
     for bound in reversed(bounds[:-1]):
         bucket = F.when(F.col("length") <= bound, F.lit(bound)).otherwise(bucket)
-    groups = max(1, -(-total // GROUP_ROWS))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(4 * tasks, total // GROUP_ROWS)
     # Sequences are numbered within hash ranges of their bucket; adding the sizes of the ranges
     # before gives their number in the bucket without sorting a whole bucket in one task.
     spread = F.pmod(F.col("order"), F.lit(groups))
-    placed = rows.withColumns({"bucket": bucket.cast("long"), "group": spread})
+    # Dealing by hash range alone gives every task equal parts of each bucket.
+    placed = rows.withColumns({"bucket": bucket.cast("long"), "group": spread}).repartition(tasks, "group")
     ahead = Window.partitionBy("bucket").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("bucket", "group").count().select(
+    offsets = rows.withColumns({"bucket": bucket.cast("long"), "group": spread}).groupBy("bucket", "group").count().select(
         "bucket", "group", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("before")
     )
     within = Window.partitionBy("bucket", "group").orderBy("order", "id", "piece", "length")
     fits = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket")), F.lit(1))
-    number = F.col("before") + F.row_number().over(within) - 1
     return (
-        placed.join(offsets, ["bucket", "group"]).withColumn("number", number)
+        placed.withColumn("place", F.row_number().over(within) - 1)
+        .join(sized_broadcast(offsets), ["bucket", "group"]).withColumn("number", F.col("before") + F.col("place"))
         .select(
             F.col("id").alias(id_column), "piece", "start", "length", "bucket",
             F.floor(F.col("number") / fits).alias("batch"), (F.col("number") % fits).alias("slot"),

@@ -111,16 +111,6 @@ def bit_neighbours(fingerprint: Column) -> Column:
     return F.transform(F.array(*[F.lit(m).cast("long") for m in masks]), lambda m: fingerprint.bitwiseXOR(m))
 
 
-def _shared(points: DataFrame, cells: Column) -> tuple[DataFrame, DataFrame]:
-    """(print, cell) rows, and the cells that hold two or more different prints."""
-    spread = points.select("print", F.explode(cells).alias("cell"))
-    crowded = (
-        spread.groupBy("cell").agg(F.min("print").alias("low"), F.max("print").alias("high"))
-        .where("low != high").select("cell", "low")
-    )
-    return spread, crowded
-
-
 def fingerprint_links(prints: DataFrame, column: str = "print") -> DataFrame:
     """``a``, ``b``: links that connect all fingerprints at most two bits apart.
 
@@ -133,11 +123,13 @@ def fingerprint_links(prints: DataFrame, column: str = "print") -> DataFrame:
         prints.select(F.col(f"`{column}`").alias("print")).where("print is not null")
         .repartition(tasks, "print").distinct()
     )
-    spread, crowded = _shared(points, grid_cells(F.col("print")))
-    near = stage(spread.join(crowded.select("cell"), "cell", "left_semi").select("print").distinct(), reliable=True)
-    around, centres = _shared(near, bit_neighbours(F.col("print")))
+    cells = points.select("print", F.explode(grid_cells(F.col("print"))).alias("cell"))
+    crowded = cells.groupBy("cell").count().where("count > 1").select("cell")
+    near = stage(cells.join(crowded, "cell", "left_semi").select("print").distinct(), reliable=True)
+    around = near.select("print", F.explode(bit_neighbours(F.col("print"))).alias("value"))
+    lowest = around.groupBy("value").agg(F.min("print").alias("low"))
     return (
-        around.join(centres, "cell").where("print != low")
+        around.join(lowest, "value").where("print != low")
         .select(F.col("print").alias("a"), F.col("low").alias("b")).distinct()
     )
 

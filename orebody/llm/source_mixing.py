@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orebody.llm.text import drop_names, free_name, word_count
+from orebody.operators.joins import sized_broadcast
 from orebody.session import stage
 
 # Hash ranges per source in which the threshold is first located.
@@ -130,12 +131,12 @@ def plan_mixture(
         ),
         reliable=True,
     )
-    plan = stage(_thresholds(keys, shares), reliable=True).select(
+    plan = _thresholds(keys, shares).select(
         F.col("place").alias(names["place"]), "source_size", "target",
         F.col("whole").alias(names["whole"]), F.col("limit").alias(names["limit"]),
     )
     once_more = F.coalesce((F.col(names["hash"]) <= F.col(names["limit"])).cast("long"), F.lit(0))
-    out = keyed.join(plan, names["place"], "left").withColumn(
+    out = keyed.join(sized_broadcast(plan), names["place"], "left").withColumn(
         "repeats", F.coalesce(F.col(names["whole"]), F.lit(0)) + once_more
     )
     return out.select(*[F.col(f"`{c}`") for c in kept.columns], *RESULTS)
