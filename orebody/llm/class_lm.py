@@ -259,7 +259,9 @@ def fit_class_model(
         of, matrix = exchange_classes(docs, text_column, places, classes, rounds)
     else:
         of, matrix = np.array([classes]), np.zeros((classes + 1, classes + 1))
-    prior = (matrix.sum(0) + 1) / (matrix.sum() + classes + 1)
+    # Classes that have lost all their words keep no probability; the last class always has some.
+    prior = matrix.sum(0) + (np.bincount(of, minlength=classes + 1) > 0)
+    prior /= prior.sum()
     transition = (matrix + classes * prior) / (matrix.sum(1, keepdims=True) + classes)
     class_of = np.append(of[:known], np.full(len(ranked) - known + 1, classes))
     # Words outside the vocabulary, and one unseen word, each with one extra count.
@@ -268,7 +270,7 @@ def fit_class_model(
     emission = np.concatenate((n[:known] / held[of[:known]], (n[known:] + 1) / outside, [1 / outside]))
     return ClassModel(
         counts, total, distinct, {word: i for i, (word, _) in enumerate(ranked)}, np.log10(n + 1),
-        np.log10(emission), class_of, np.log10(transition),
+        np.log10(emission), class_of, np.log10(np.maximum(transition, 1e-300)),
     )
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orebody.llm.text import ASCII_SPACES, drop_names, utf8
 
@@ -72,7 +73,7 @@ def measure_text(data: bytes | None) -> tuple[int, ...]:
     )
 
 
-@pandas_udf(", ".join(f"{m} long" for m in MEASURES))
+@pandas_udf(StructType([StructField(m, LongType()) for m in MEASURES]))
 def _measure(texts: pd.Series) -> pd.DataFrame:
     rows = np.array([measure_text(t) for t in texts], np.int64).reshape(-1, len(MEASURES))
     return pd.DataFrame(rows, columns=MEASURES)
