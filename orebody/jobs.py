@@ -22,12 +22,12 @@ from orebody.operators.filters import drop_blank_sets, drop_incomplete, in_perio
 from orebody.operators.normalize import normalize_decimals
 from orebody.operators.rollup import rollup_project_locations, rollup_report_locations
 from orebody.operators.sort import sort_by_ticker
-from orebody.plans import checks, daily, enriched, lookups, refresh, snapshot
+from orebody.plans import cash, checks, daily, enriched, lookups, refresh, snapshot
 from orebody.schemas import DASHBOARD_PERIODS, PROJECT_AREA
 from orebody.session import shared_work_dir
 from orebody.sources.search import SearchSink, published_counts
 from orebody.sources.tables import Tables, read_raw, table_path
-from orebody.streaming import events
+from orebody.streaming import activity, events
 
 
 # Log files that one micro-batch of the replayed ingestion takes, in bytes.
@@ -388,6 +388,19 @@ def decoded_events(spark: SparkSession, base: str) -> DataFrame:
     return events.decode_events(events.subscribed(read_raw(spark, base, "event_messages")))
 
 
+def _log_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The stored message log as a file stream."""
+    log_schema = read_raw(spark, base, "event_messages").schema
+    log_path = table_path(base, "event_messages")
+    if os.path.isfile(log_path):
+        # A single local file: stream its folder, filtered to that file.
+        return events.log_file_stream(
+            spark, base, log_schema, name_glob=os.path.basename(log_path), max_bytes_per_trigger=INGEST_BATCH_BYTES
+        )
+    # A folder of log files, the usual layout at scale.
+    return events.log_file_stream(spark, log_path, log_schema, max_bytes_per_trigger=INGEST_BATCH_BYTES)
+
+
 def event_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Replay the stored message log through the streaming ingestion; return the appended rows.
 
@@ -397,16 +410,7 @@ def event_ingest(spark: SparkSession, base: str) -> DataFrame:
     trigger, under the session's shared work folder.
     """
     run = os.path.join(shared_work_dir(spark), "event_ingest", uuid.uuid4().hex)
-    log_schema = read_raw(spark, base, "event_messages").schema
-    log_path = table_path(base, "event_messages")
-    if os.path.isfile(log_path):
-        # A single local file: stream its folder, filtered to that file.
-        stream = events.log_file_stream(
-            spark, base, log_schema, name_glob=os.path.basename(log_path), max_bytes_per_trigger=INGEST_BATCH_BYTES
-        )
-    else:
-        # A folder of log files, the usual layout at scale.
-        stream = events.log_file_stream(spark, log_path, log_schema, max_bytes_per_trigger=INGEST_BATCH_BYTES)
+    stream = _log_stream(spark, base)
     sink = events.quarantining_sink(
         events.batch_folder_sink(os.path.join(run, "events")),
         events.batch_folder_sink(os.path.join(run, "quarantine")),
@@ -418,6 +422,49 @@ def event_ingest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(os.path.join(run, "events")).drop("batch")
 
 
+def _stored_log(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of the subscribed topics."""
+    return events.subscribed(read_raw(spark, base, "event_messages"))
+
+
+def events_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded events with redeliveries kept once: an exactly-once view of the ingested events."""
+    return activity.events_deduplicated(_stored_log(spark, base))
+
+
+def event_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """How many events are logged an hour or more after their creation, and how late, per topic."""
+    return activity.late_arrivals(_stored_log(spark, base))
+
+
+def event_activity_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Events and active clients per topic and hour of creation, from the log read as a stream.
+
+    The stream stores each micro-batch in a folder of its own, which a replay replaces, so stopping
+    and resuming never stores a message twice; the counts are taken from what is stored.
+    """
+    run = os.path.join(shared_work_dir(spark), "event_activity", uuid.uuid4().hex)
+    sink = events.batch_folder_sink(os.path.join(run, "messages"))
+    query = events.event_ingest(
+        _log_stream(spark, base), sink, os.path.join(run, "checkpoint"), trigger={"availableNow": True}, decode=False
+    )
+    query.awaitTermination()
+    return activity.hourly_activity(spark.read.parquet(os.path.join(run, "messages")).drop("batch"))
+
+
+# Cash and spending.
+
+
+def company_cash_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's cash, spending and quarters funded by quarter."""
+    return cash.company_cash_history(_t(spark, base).financials)
+
+
+def commodity_spending(spark: SparkSession, base: str) -> DataFrame:
+    """Project spending of the reporting companies by commodity and quarter."""
+    return cash.commodity_spending(_t(spark, base).financials)
+
+
 # Publishing runs.
 
 

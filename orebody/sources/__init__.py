@@ -1,6 +1,6 @@
 """Table reads and dataset sinks."""
 
-from orebody.sources.jdbc import jdbc_append, jdbc_scan
+from orebody.sources.jdbc import database_reader, jdbc_append, jdbc_scan
 from orebody.sources.search import (
     SearchSink,
     connector_options,
@@ -12,6 +12,7 @@ from orebody.sources.search import (
 from orebody.sources.tables import Tables, read_raw, read_table, table_path
 
 __all__ = [
+    "database_reader",
     "SearchSink",
     "Tables",
     "connector_options",

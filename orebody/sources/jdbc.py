@@ -8,7 +8,7 @@ at-least-once (a replayed batch is appended again).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +49,27 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: Mapping[str, st
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
+
+
+def database_reader(
+    spark: SparkSession,
+    url: str,
+    tables: Mapping[str, str],
+    properties: Mapping[str, str] | None = None,
+    partitions: Mapping[str, tuple[str, int, int, int]] | None = None,
+) -> Callable[[str], DataFrame]:
+    """A reader of source tables from a database, for ``orebody.sources.tables.Tables``.
+
+    ``tables`` maps the library's table names to the database's; unlisted names are read as they are.
+    ``partitions`` gives large tables an id column, its lowest and highest value and the number of
+    parallel reads.
+    """
+
+    def read(name: str) -> DataFrame:
+        column, lowest, highest, reads = (partitions or {}).get(name, (None, None, None, None))
+        return jdbc_scan(
+            spark, url, tables.get(name, name), properties, partition_column=column,
+            lower_bound=lowest, upper_bound=highest, num_partitions=reads, normalize=False,
+        )
+
+    return read

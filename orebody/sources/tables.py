@@ -8,6 +8,7 @@ Parquet or JDBC scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,18 +38,32 @@ def read_table(spark: SparkSession, base: str, name: str, exact: bool = False) -
     return normalize_decimals(read_raw(spark, base, name), exact=exact)
 
 
-class Tables:
-    """The source tables under one folder, read on demand and normalised."""
+TableReader = Callable[[str], DataFrame]
+
+
+def underscored(df: DataFrame) -> DataFrame:
+    """``df`` with underscores for the spaces in its column names, as the plans expect them."""
+    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
 
-    def __init__(self, spark: SparkSession, base: str, exact: bool = False):
+
+class Tables:
+    """The source tables, read on demand and normalised.
+
+    They come from Parquet files under ``base``, or from ``reader``, a function of the table's name:
+    for a database, ``orebody.sources.jdbc.database_reader``. Spaces in column names become
+    underscores.
+    """
+
+    def __init__(
+        self, spark: SparkSession, base: str | None = None, exact: bool = False, reader: TableReader | None = None
+    ):
+        if (base is None) == (reader is None):
+            raise ValueError("give either a folder or a reader")
         self.spark = spark
-        self.base = base
         self.exact = exact
+        self.raw = reader or (lambda name: read_raw(spark, base, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name, self.exact)
-
-    def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.base, name)
+        return normalize_decimals(underscored(self.raw(name)), exact=self.exact)
