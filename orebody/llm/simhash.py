@@ -117,12 +117,9 @@ def fingerprint_links(prints: DataFrame, column: str = "print") -> DataFrame:
     Every returned pair is at most two bits apart, and any two fingerprints at most two bits
     apart are connected through them. Repeated and null fingerprints add nothing.
     """
-    # As many tasks as a shuffle has: each small row gives some fifty cells.
+    # Dealt anew to as many tasks as a shuffle has: each of these small rows gives some fifty cells.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = (
-        prints.select(F.col(f"`{column}`").alias("print")).where("print is not null")
-        .repartition(tasks, "print").distinct()
-    )
+    points = prints.select(F.col(f"`{column}`").alias("print")).where("print is not null").distinct().repartition(tasks)
     cells = points.select("print", F.explode(grid_cells(F.col("print"))).alias("cell"))
     crowded = cells.groupBy("cell").count().where("count > 1").select("cell")
     near = stage(cells.join(crowded, "cell", "left_semi").select("print").distinct(), reliable=True)
