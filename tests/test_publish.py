@@ -1,8 +1,12 @@
 """Publishing to file-format indices: overwrite, fan-out and the publishing runs."""
 
+import os
+
 import pytest
 
 from orebody.plans import refresh
+from orebody.plans.daily import market_daily
+from orebody.session import shared_work_dir
 from orebody.sources.search import (
     MARKET_TARGETS,
     SearchSink,
@@ -85,3 +89,27 @@ def test_enriched_refresh_publishes_seven_jobs(spark, tmp_path):
         alone = getattr(jobs, job)(spark, data_dir("sf0.001"))
         published = spark.read.parquet(str(tmp_path / index)).select(*alone.columns)
         assert sorted(map(repr, published.collect())) == sorted(map(repr, alone.collect()))
+
+
+def test_market_fanout_gives_every_index_the_daily_documents(spark, tmp_path):
+    sink = SearchSink(format="parquet", base_path=str(tmp_path))
+    tables = Tables(spark, data_dir("odd"))
+    refresh.publish_fanout(tables, sink)
+    expected = sorted(map(repr, market_daily(tables.market_data).collect()))
+    for index in MARKET_TARGETS:
+        assert sorted(map(repr, spark.read.parquet(str(tmp_path / index)).collect())) == expected
+
+
+def test_a_fanout_leaves_no_staged_copy(spark, tmp_path):
+    sink = SearchSink(format="parquet", base_path=str(tmp_path))
+    before = set(os.listdir(shared_work_dir(spark).removeprefix("file:")))
+    index_fanout(spark.range(9), ["a", "b"], sink)
+    assert set(os.listdir(shared_work_dir(spark).removeprefix("file:"))) == before
+
+
+def test_dataset_options_reach_the_writer(spark, tmp_path):
+    """The option asks the Parquet writer for another compression, which shows in the file names."""
+    sink = SearchSink(format="parquet", base_path=str(tmp_path), options={"compression": "snappy"})
+    index_fanout(spark.range(3), ["a", "b"], sink, {"compression": "gzip"})
+    files = [f for i in "ab" for f in os.listdir(tmp_path / i) if f.endswith(".parquet")]
+    assert files and all(f.endswith(".gz.parquet") for f in files)
