@@ -9,23 +9,34 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orebody.llm import length_packing, queries, quality_model, quality_rules, simhash, source_mixing
 from orebody.session import shared_work_dir
 from orebody.sources.tables import read_raw
 
 
+# Holds a document's own columns while an operator adds its results beside them.
+DOCUMENT = "document"
+
+
+def _beside(docs: DataFrame, *needed: str) -> DataFrame:
+    """Whole documents in one column, so that no result can replace a column of the same name."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(DOCUMENT), *needed)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = queries.quality_classifier(spark, base, docs)
-    scored = quality_model.score_quality(docs, model, metadata=queries.QUALITY_METADATA)
-    return scored.where("predicted = 1").select(*docs.columns)
+    rows = _beside(docs, "text", *queries.QUALITY_METADATA)
+    scored = quality_model.score_quality(rows, model, metadata=queries.QUALITY_METADATA)
+    return scored.where("predicted = 1").select(f"{DOCUMENT}.*")
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass the current policy of quality rules."""
-    ledger = quality_rules.apply_policy(quality_rules.rule_ledger(docs), quality_rules.POLICIES["v1"])
-    return ledger.where("kept").select(*docs.columns)
+    ledger = quality_rules.rule_ledger(_beside(docs, "text"))
+    return quality_rules.apply_policy(ledger, quality_rules.POLICIES["v1"]).where("kept").select(f"{DOCUMENT}.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -35,8 +46,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The mixture by source weights; documents taken more than once are repeated."""
-    planned = source_mixing.plan_mixture(docs, queries.weighted_sources(docs), ratio=1.5, max_epochs=2.0)
-    return source_mixing.draw_mixture(planned)
+    rows = _beside(docs, "doc_id", "source", "text")
+    planned = source_mixing.plan_mixture(rows, queries.weighted_sources(docs), ratio=1.5, max_epochs=2.0)
+    return source_mixing.draw_mixture(planned).select(f"{DOCUMENT}.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

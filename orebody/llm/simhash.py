@@ -169,18 +169,20 @@ def keep_one_per_group(
     fingerprint stays; a group whose ids are all null keeps one row.
     """
     groups = near_duplicate_groups(docs, id_column, text_column, shingle_words)
-    row_id, row_print = free_name(docs, "kept_id"), free_name(docs, "kept_print")
+    row_id, row_print, found = (free_name(docs, n) for n in ("kept_id", "kept_print", "kept_found"))
     first = F.struct(F.col(f"`{id_column}`").isNull(), F.col(f"`{id_column}`").alias("id"), F.col("fingerprint").alias("print"))
     rows = groups.groupBy("group_fingerprint", id_column, "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
     keepers = stage(
         rows.groupBy("group_fingerprint").agg(F.min(first).alias("first"), F.max("copies").alias("copies"))
-        .select(F.col("first.id").alias(row_id), F.col("first.print").alias("found"), "copies"),
+        .select(F.col("first.id").alias(row_id), F.col("first.print").alias(found), "copies"),
         reliable=True,
     )
     repeated = not keepers.where("copies > 1 or " + row_id + " is null").isEmpty()
     marked = docs.withColumn(row_print, hex16(simhash(text_column, shingle_words)))
     kept = marked.join(
-        keepers, F.col(f"`{id_column}`").eqNullSafe(F.col(row_id)) & (F.col(row_print) == F.col("found")), "left_semi"
+        keepers.select(row_id, found),
+        F.col(f"`{id_column}`").eqNullSafe(F.col(row_id)) & (F.col(row_print) == F.col(found)),
+        "left_semi",
     )
     if repeated:
         kept = kept.dropDuplicates([id_column, row_print])
