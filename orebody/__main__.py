@@ -2,6 +2,7 @@
 
     python -m orebody daily   --base /data/snapshot --out /data/indices [--format parquet]
     python -m orebody refresh --base /data/snapshot --out /data/indices
+    python -m orebody profiles --base /data/snapshot --out /data/indices
     python -m orebody dataset market_enriched --base /data/snapshot --out /data/market
     python -m orebody dataset market_enriched --base /data/snapshot --explain
 
@@ -25,6 +26,8 @@ from orebody.session import RECOMMENDED_CONF
 from orebody.sources.search import SEARCH_FORMAT, SearchSink
 from orebody.sources.tables import Tables
 
+RUNS = {"daily": refresh.daily_load, "refresh": refresh.enriched_refresh, "profiles": refresh.profile_refresh}
+
 
 def _options(pairs: list[str]) -> dict[str, str]:
     out = {}
@@ -38,7 +41,7 @@ def _options(pairs: list[str]) -> dict[str, str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orebody")
-    parser.add_argument("what", choices=["daily", "refresh", "dataset"])
+    parser.add_argument("what", choices=[*RUNS, "dataset"])
     parser.add_argument("name", nargs="?", help="dataset name (with 'dataset')")
     parser.add_argument("--base", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--out", help="output folder (file formats)")
@@ -70,8 +73,7 @@ def main(argv: list[str] | None = None) -> int:
 
     sink = SearchSink(format=fmt, options=_options(args.option), base_path=args.out,
                       reliable_staging=not args.in_memory)
-    run = refresh.daily_load if args.what == "daily" else refresh.enriched_refresh
-    for job, target in run(Tables(spark, args.base), sink):
+    for job, target in RUNS[args.what](Tables(spark, args.base), sink):
         print(f"{job}\t{sink.target(target)}")
     return 0
 

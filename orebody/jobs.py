@@ -22,7 +22,7 @@ from orebody.operators.filters import drop_blank_sets, drop_incomplete, in_perio
 from orebody.operators.normalize import normalize_decimals
 from orebody.operators.rollup import rollup_project_locations, rollup_report_locations
 from orebody.operators.sort import sort_by_ticker
-from orebody.plans import cash, checks, daily, enriched, lookups, refresh, snapshot
+from orebody.plans import cash, checks, daily, dilution, enriched, lookups, profiles, refresh, snapshot
 from orebody.schemas import DASHBOARD_PERIODS, PROJECT_AREA
 from orebody.session import shared_work_dir
 from orebody.sources.search import SearchSink, published_counts
@@ -465,6 +465,25 @@ def commodity_spending(spark: SparkSession, base: str) -> DataFrame:
     return cash.commodity_spending(_t(spark, base).financials)
 
 
+# Raises, people and companies.
+
+
+def capital_raise_dilution(spark: SparkSession, base: str) -> DataFrame:
+    """Every capital raise as a fraction of the company's market cap and shares on the day of the raise."""
+    return dilution.capital_raise_dilution(*(read_raw(spark, base, t) for t in ("capital_raises", "market_data")))
+
+
+def people_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Every person or entity with the boards they sit on and the companies they hold shares in."""
+    t = _t(spark, base)
+    return profiles.people_directory(t.directors, t.shareholders)
+
+
+def company_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every listed company's class, latest figures, projects, commodities, board and capital raised."""
+    return refresh.company_profile(_t(spark, base))
+
+
 # Publishing runs.
 
 
@@ -489,5 +508,3 @@ def publish_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Publish the market documents to the five market indices; returns what was written."""
     sink = _file_sink(spark)
     return published_counts(spark, sink, refresh.publish_fanout(_t(spark, base), sink))
-
-

@@ -1,40 +1,10 @@
-"""Projection helpers that take column names as parameters."""
+"""Filling gaps in numeric columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from orebody.operators._names import select_names
-
-
-def _q(name: str):
-    return F.col(f"`{name}`")
-
-
-def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return select_names(df, cols)
-
-
-def select_aliased(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Project and rename in one step: ``{source: output}``."""
-    return df.select(*[_q(src).alias(dst) for src, dst in mapping.items()])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; a name that is not present is ignored."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop columns; a name that is not present is ignored."""
-    return df.drop(*list(cols))
-
 
 def fill_numeric(df: DataFrame, value: int = 0) -> DataFrame:
     """Replace null (and NaN) in numeric columns with ``value``; text and times keep nulls.

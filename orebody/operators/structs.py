@@ -1,26 +1,10 @@
-"""Struct and array reshaping."""
+"""Struct reshaping."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def flatten_struct(df: DataFrame, c: str) -> DataFrame:
     """Promote the fields of struct column ``c`` to top-level columns (one level deep)."""
     return df.select(f"`{c}`.*")
-
-
-def explode_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Wrap the listed columns in an array and explode it: one output row per listed column.
-
-    With one column this is a plain copy that keeps nulls; it never splits text lists.
-    The result column takes the name of the first listed column.
-    """
-    cols = list(cols)
-    if len(cols) == 1:
-        return df
-    others = [F.col(f"`{c}`") for c in df.columns if c not in cols]
-    return df.select(*others, F.explode(F.array(*[F.col(f"`{c}`") for c in cols])).alias(cols[0]))

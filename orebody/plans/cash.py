@@ -23,6 +23,12 @@ def quarter_label(quarter: Column) -> Column:
     return F.concat(F.lpad(F.floor(quarter / 4).cast("string"), 4, "0"), F.lit("Q"), (quarter % 4 + 1).cast("string"))
 
 
+def commodity_items() -> Column:
+    """The distinct items of a row's commodity list, trimmed; empty items are left out."""
+    trimmed = F.transform(F.split(COMMODITY_LIST, "[;,]"), lambda c: F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.array_distinct(F.filter(trimmed, lambda c: c != ""))
+
+
 def latest_reports(financials: DataFrame) -> DataFrame:
     """One report row per ticker and quarter: the last edited, then the last loaded.
 
@@ -59,10 +65,8 @@ def commodity_spending(financials: DataFrame) -> DataFrame:
 
     A report counts in full under each of its commodities, and under null if it names none.
     """
-    trimmed = F.transform(F.split(COMMODITY_LIST, "[;,]"), lambda c: F.regexp_replace(c, r"^\s+|\s+$", ""))
-    items = F.array_distinct(F.filter(trimmed, lambda c: c != ""))
     return (
-        latest_reports(financials).select("quarter", "ProjectSpending", F.explode_outer(items).alias("Commodity"))
+        latest_reports(financials).select("quarter", "ProjectSpending", F.explode_outer(commodity_items()).alias("Commodity"))
         .groupBy("quarter", "Commodity")
         .agg(F.count(F.lit(1)).alias("Companies"), F.sum("ProjectSpending").alias("ProjectSpending"))
         .select(quarter_label(F.col("quarter")).alias("Period"), "Commodity", "Companies", "ProjectSpending")

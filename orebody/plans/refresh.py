@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from orebody.operators.joins import sized_broadcasts
-from orebody.plans import daily, enriched
+from orebody.plans import daily, enriched, profiles
 from orebody.plans.lookups import (
     company_erp_lookup,
     known_market_cap_lookup,
@@ -30,6 +30,8 @@ from orebody.sources.search import (
     FINANCIAL_TARGETS,
     FINANCIAL_TEST_TARGETS,
     MARKET_TARGETS,
+    PEOPLE_TARGETS,
+    PROFILE_TARGETS,
     PROJECT_TARGETS,
     RAISE_TARGETS,
     SHAREHOLDER_TARGETS,
@@ -182,3 +184,18 @@ def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
 def publish_fanout(tables: Tables, sink: SearchSink) -> Published:
     """Publish the daily market documents to every market index in turn."""
     return publish("market_daily", lambda: daily.market_daily(tables.market_data), MARKET_TARGETS, sink, reread=True)
+
+
+def company_profile(tables: Tables) -> DataFrame:
+    """The company profiles of a set of tables."""
+    return profiles.company_profile(
+        tables.companies, tables.market_data, tables.financials, tables.projects, tables.capital_raises, tables.directors
+    )
+
+
+def profile_refresh(tables: Tables, sink: SearchSink) -> Published:
+    """Replace the people directory and the company profiles."""
+    people = publish(
+        "people_directory", lambda: profiles.people_directory(tables.directors, tables.shareholders), PEOPLE_TARGETS, sink
+    )
+    return people + publish("company_profile", lambda: company_profile(tables), PROFILE_TARGETS, sink)

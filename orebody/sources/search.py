@@ -38,6 +38,8 @@ FINANCIAL_TARGETS = ["asx_financials_tier1", "asx_financials_tier2"]
 SHAREHOLDER_TARGETS = ["asx_shareholders_tier1", "asx_shareholders_tier2"]
 FINANCIAL_TEST_TARGETS = ["asx_financials_test_tier1", "asx_financials_test_tier2"]
 SHAREHOLDER_TEST_TARGETS = ["asx_test_shareholders_tier1", "asx_test_shareholders_tier2"]
+PEOPLE_TARGETS = ["people"]
+PROFILE_TARGETS = ["company_profiles"]
 
 # Extra sink options of the financial documents: dates are not mapped as rich dates.
 FINANCIAL_SINK_OPTIONS = {"es.mapping.rich.date": "false"}

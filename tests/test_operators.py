@@ -17,10 +17,10 @@ from orebody.operators import (
     expand_universe,
     fill_numeric,
     first_per_key,
+    flatten_struct,
     normalize_decimals,
     preview,
     quarterly_only,
-    rename_columns,
     rollup_sets,
     universe_right,
 )
@@ -193,23 +193,9 @@ def test_fill_numeric_and_preview(spark):
     assert [r.id for r in top] == [2, 3]
 
 
-def test_rename_ignores_missing(spark):
-    df = spark.createDataFrame([(1,)], "a int")
-    assert rename_columns(df, {"a": "b", "zz": "y"}).columns == ["b"]
-
-
-def test_struct_and_projection_helpers(spark):
-    from orebody.operators import drop_columns, explode_columns, flatten_struct, select_aliased, select_columns
-
-    df = spark.createDataFrame([(1, "a", None)], "id int, x string, y string")
-    assert explode_columns(df, ["x"]).collect() == df.collect()
-    exploded = explode_columns(df, ["x", "y"]).collect()
-    assert [(r.id, r.x) for r in exploded] == [(1, "a"), (1, None)]
-    nested = df.selectExpr("id", "named_struct('p', x, 'q', y) AS s")
+def test_flatten_struct(spark):
+    nested = spark.createDataFrame([(1, "a", None)], "id int, x string, y string").selectExpr("id", "named_struct('p', x, 'q', y) AS s")
     assert flatten_struct(nested, "s").columns == ["p", "q"]
-    assert select_aliased(df, {"x": "X", "id": "ID"}).columns == ["X", "ID"]
-    assert select_columns(df, ["y", "id"]).columns == ["y", "id"]
-    assert drop_columns(df, ["x", "missing"]).columns == ["id", "y"]
 
 
 def test_decoded_rows_follow_the_event_schema(spark):
