@@ -6,8 +6,9 @@ their excess is shared among the others by weight, again and again until every s
 
 Each source's documents are then taken whole: every document as many whole times as its source's
 target holds, and some once more for the rest. Those are the documents with the smallest seeded
-hashes, up to the hash at which their words come closest to the rest of the target. The choice
-needs one threshold per source, so texts are never shuffled to make it, and reruns agree.
+hashes, up to the hash at which their words come closest to the rest of the target. A long document
+there can leave a gap; short ones are then added, or taken out again, in the same order to close it.
+The choice needs a few numbers per source, so texts are never shuffled to make it, and reruns agree.
 """
 
 from __future__ import annotations
@@ -51,35 +52,54 @@ def water_fill(sources: DataFrame, total: float | Column, size: str, weight: str
         level = raised
 
 
-def _thresholds(keys: DataFrame, sources: DataFrame) -> DataFrame:
-    """``sources`` with ``whole`` repetitions and ``limit``: the largest hash taken once more.
+def _draw(keys: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``place``, ``limit``, ``taken``: the hash up to which rows come closest to the words in ``wanted``.
 
-    Hash ranges are summed first; only the range in which a source's words pass the rest of its
-    target is then summed row by row.
+    Hash ranges are summed first; only the range in which a source's words reach ``rest`` is then
+    summed row by row. A source with fewer words is taken whole.
     """
-    planned = sources.withColumn(
-        "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + F.lit(1e-12))).otherwise(F.lit(0))
-    ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     running = Window.partitionBy("place").orderBy("bin")
     bins = (
         keys.groupBy("place", "bin").agg(F.sum("size").alias("words"))
-        .withColumn("upto", F.sum("words").over(running))
-        .join(planned.select("place", "rest"), "place")
-        .where("rest > 0 and upto >= rest and upto - words < rest")
-        .select("place", "bin", (F.col("upto") - F.col("words")).alias("before"), "rest")
+        .withColumn("before", F.sum("words").over(running) - F.col("words"))
+        .join(wanted.select("place", "rest"), "place").where("rest > 0 and before < rest")
+        .groupBy("place").agg(F.max(F.struct("bin", "before", "rest")).alias("b")).select("place", "b.*")
     )
     # Equal hashes (repeated rows) are taken or left together.
     rows = keys.join(bins, ["place", "bin"]).groupBy("place", "hash", "before", "rest").agg(F.sum("size").alias("size"))
     order = Window.partitionBy("place").orderBy("hash")
     reached = rows.withColumn("upto", F.col("before") + F.sum("size").over(order))
-    edge = (
-        reached.where(F.col("upto") - F.col("size") < F.col("rest"))
-        .groupBy("place")
-        .agg(F.max("hash").alias("over"), F.max("upto").alias("upto"), F.max_by("size", "hash").alias("size"), F.max("rest").alias("rest"))
-        # The document that passes the mark is taken only if that comes closer to it.
-        .select("place", F.when(F.col("upto") - F.col("rest") <= F.col("rest") - (F.col("upto") - F.col("size")), F.col("over")).otherwise(F.col("over") - 1).alias("limit"))
+    last = reached.where("upto - size < rest").groupBy("place").agg(F.max(F.struct("hash", "upto", "size", "rest")).alias("l")).select("place", "l.*")
+    # The document that passes the mark is taken only if that comes closer to it.
+    closer = F.col("upto") - F.col("rest") <= F.col("rest") - (F.col("upto") - F.col("size"))
+    return last.select(
+        "place", F.when(closer, F.col("hash")).otherwise(F.col("hash") - 1).alias("limit"),
+        F.when(closer, F.col("upto")).otherwise(F.col("upto") - F.col("size")).alias("taken"),
     )
-    return planned.join(edge, "place", "left").drop("rest")
+
+
+def _thresholds(keys: DataFrame, sources: DataFrame) -> DataFrame:
+    """``sources`` with ``whole`` repetitions and what decides which rows are taken once more.
+
+    Rows up to the hash ``limit`` are. Their words miss the target by ``gap``, so that rows of at
+    most a quarter of it change sides up to the hash ``swap``.
+    """
+    planned = sources.withColumn(
+        "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + F.lit(1e-12))).otherwise(F.lit(0))
+    ).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+    first = _draw(keys, planned).join(planned.select("place", "rest"), "place").select(
+        "place", "limit", (F.col("taken") - F.col("rest")).alias("gap")
+    )
+    first = sized_broadcast(first)
+    short = keys.join(first, "place").where(_changes_sides("size", "hash"))
+    second = _draw(short, first.select("place", F.abs("gap").alias("rest"))).select("place", F.col("limit").alias("swap"))
+    return planned.join(first, "place", "left").join(second, "place", "left").drop("rest")
+
+
+def _changes_sides(size: str, hashed: str, limit: str = "limit", gap: str = "gap") -> Column:
+    """Whether a row is short enough to close the gap and lies on the side that has to change."""
+    fits = (F.col(size) > 0) & (4 * F.col(size) <= F.abs(gap))
+    return fits & ((F.col(hashed) <= F.col(limit)) == (F.col(gap) > 0))
 
 
 def _place(source: str) -> Column:
@@ -111,11 +131,11 @@ def plan_mixture(
     times the words of all documents. ``size`` is the row's number of words (0 for a null text),
     ``target`` the words wanted from its source and ``repeats`` how often the mixture takes the
     row. The words taken from a source differ from its target by at most half of one document
-    (or of one set of repeated rows: rows equal in id and text are taken alike). Sources
-    missing from ``weighted`` are not taken. Result columns replace columns of the same name.
+    (or of one set of repeated rows: rows equal in id and text are taken alike), and by far less where
+    it has short documents. Sources missing from ``weighted`` are not taken. Result columns replace columns of the same name.
     """
     kept = drop_names(docs, [c for c in RESULTS if c not in (id_column, source_column, text_column)])
-    names = {n: free_name(kept, n) for n in ("place", "hash", "limit", "whole")}
+    names = {n: free_name(kept, n) for n in ("place", "hash", "limit", "whole", "gap", "swap")}
     keyed = kept.withColumns({
         "size": word_count(text_column),
         names["place"]: _place(source_column),
@@ -132,10 +152,11 @@ def plan_mixture(
         reliable=True,
     )
     plan = _thresholds(keys, shares).select(
-        F.col("place").alias(names["place"]), "source_size", "target",
-        F.col("whole").alias(names["whole"]), F.col("limit").alias(names["limit"]),
+        "source_size", "target", *[F.col(n).alias(names[n]) for n in ("place", "whole", "limit", "gap", "swap")]
     )
-    once_more = F.coalesce((F.col(names["hash"]) <= F.col(names["limit"])).cast("long"), F.lit(0))
+    hashed = F.col(names["hash"])
+    swapped = _changes_sides("size", names["hash"], names["limit"], names["gap"]) & (hashed <= F.col(names["swap"]))
+    once_more = F.coalesce(((hashed <= F.col(names["limit"])) != F.coalesce(swapped, F.lit(False))).cast("long"), F.lit(0))
     out = keyed.join(sized_broadcast(plan), names["place"], "left").withColumn(
         "repeats", F.coalesce(F.col(names["whole"]), F.lit(0)) + once_more
     )

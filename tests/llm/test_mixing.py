@@ -52,6 +52,18 @@ def test_words_taken_come_near_their_targets(spark):
     assert drawn.count() == planned.agg(F.sum("repeats")).first()[0]
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_short_documents_close_the_gap_of_a_long_one(spark, seed):
+    rows = [(i, "a", "w " * (3000 if i % 100 == 0 else 1 + i % 30)) for i in range(2000)] + [(5000 + i, "b", "w " * 9) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    weighted = source_sizes(docs).withColumn("weight", F.lit(1.0))
+    found = plan_mixture(docs, weighted, ratio=0.7, seed=seed).groupBy("source").agg(
+        F.sum(F.col("size") * F.col("repeats")).alias("taken"), F.first("target").alias("target"), F.max("repeats").alias("most")
+    )
+    # Half of a long document would be 1,500 words; short ones hold 30,000, enough on either side.
+    assert all(abs(r.taken - r.target) <= 250 and r.most <= 2 for r in found.collect())
+
+
 def test_empty_table_and_missing_weights(spark):
     docs = spark.createDataFrame([(1, "a", "x y z")], "doc_id long, source string, text string")
     weighted = source_sizes(docs).withColumn("weight", F.lit(None).cast("double"))
