@@ -1,18 +1,19 @@
 """A class-based bigram language model trained on the documents themselves.
 
-Exchange clustering puts the vocabulary's words into classes: starting from classes dealt by
+Exchange clustering puts the most frequent words into classes: starting from classes dealt by
 frequency, each word moves to the class that makes the corpus most likely given its neighbours'
-classes, until few words move. The probability of a word is then that of its class after the
-previous word's class, times that of the word within its class:
+classes, until few words move. Every other word then joins the class that is likeliest between its
+neighbours. The probability of a word is that of its class after the previous word's class, times
+that of the word within its class:
 
     p(word | previous) = p(class(word) | class(previous)) * p(word | class(word))
 
-Words outside the vocabulary share one more class, in which one extra count is added to every
-word and to a single unseen word, so every text has a probability and all of them sum to one.
+A single unseen word has one more class, as likely after every class as one count among all words,
+so every text has a probability and all of them sum to one.
 
-Sizes: word counts and word pairs are counted over all training documents and stay distributed.
-What tasks get whole is bounded by parameters: the classes of at most ``vocabulary`` words, the
-counts of at most ``frequent`` words and a matrix of classes. Words rarer than that meet their
+Sizes: word counts, word pairs and the rarer words' classes are found over all training documents
+and stay distributed. What tasks get whole is bounded by parameters: the classes and counts of at
+most ``frequent`` words and a matrix of classes. Words rarer than that meet their classes and
 counts in a join; none of them is frequent enough to make a hot key.
 """
 
@@ -27,6 +28,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -39,6 +41,7 @@ END = b""
 # Entries a task gathers before it hands them on.
 _WORDS_HELD = 400_000
 _PAIRS_HELD = 4_000_000
+_ROWS_HELD = 50_000
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -161,18 +164,22 @@ def _class_matrix(blocks: DataFrame, classes: np.ndarray, size: int) -> np.ndarr
     return sum((np.frombuffer(r["total"]) for r in parts), np.zeros(size * size)).reshape(size, size)
 
 
+def _neighbour_gains(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a next and a previous neighbour in one class (column) add for a word in another (row).
+
+    Dividing by the size of the word's class counts in that a word is a smaller part of a larger class.
+    """
+    smooth = matrix + 0.01
+    return np.log(smooth / smooth.sum(1)[:, None]), np.log(smooth / smooth.sum(0)[None, :]).T
+
+
 def _best_classes(blocks: DataFrame, classes: np.ndarray, matrix: np.ndarray, turn: int) -> dict[int, int]:
     """The likeliest class of every word whose turn it is, given its neighbours' classes.
 
     The last class (words outside the vocabulary) neither gains nor loses words.
     """
     size = len(matrix)
-    smooth = matrix + 0.01
-    row, column = smooth.sum(1), smooth.sum(0)
-    # What a neighbour in one class (column) adds for a word in another (row). Dividing by the size
-    # of the word's class counts in that a word is a smaller part of a larger class.
-    after = np.log(smooth / row[:, None])
-    before = np.log(smooth / column[None, :]).T
+    after, before = _neighbour_gains(matrix)
 
     def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.zeros(0, np.int32)
@@ -221,17 +228,125 @@ def exchange_classes(
     return of, _class_matrix(blocks, of, size)
 
 
+def _other_words(docs: DataFrame, text_column: str, places: dict[bytes, int], of: np.ndarray) -> DataFrame:
+    """A row for each time a word without a place occurs, all rows of a word together.
+
+    ``around`` holds the classes before and after it (``before * size + after``; the last class for
+    a word without a place), ``next`` the following word if that has no place either.
+    """
+    size = int(of[-1]) + 1
+    shared = docs.sparkSession.sparkContext.broadcast((places, of))
+
+    def batch_of(words: list, around: list[np.ndarray], following: list) -> pa.RecordBatch:
+        codes = np.concatenate(around or [np.zeros(0, np.int64)])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(words, pa.binary()), pa.array(codes, pa.int32()), pa.array(following, pa.binary())], ["word", "around", "next"]
+        )
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, of = shared.value
+        unplaced = len(places)
+        words, around, following = [], [], []
+        for batch in batches:
+            for text in batch.column(0):
+                tokens = tokens_of(text.as_py())
+                ids = np.fromiter(map(places.get, tokens, repeat(unplaced)), np.int64, len(tokens))
+                at = np.flatnonzero(ids == unplaced)
+                # The end token also precedes the first word.
+                after = (at + 1) % len(ids)
+                words += [tokens[i] for i in at.tolist()]
+                around.append(of[ids[at - 1]] * size + of[ids[after]])
+                following += [tokens[i] if o else None for i, o in zip(after.tolist(), (ids[after] == unplaced).tolist())]
+                if len(words) > _ROWS_HELD:
+                    yield batch_of(words, around, following)
+                    words, around, following = [], [], []
+        yield batch_of(words, around, following)
+
+    rows = docs.select(utf8(text_column).alias("text")).mapInArrow(found, "word binary, around int, next binary")
+    return rows.repartition("word").sortWithinPartitions("word")
+
+
+def _place_others(
+    docs: DataFrame, text_column: str, places: dict[bytes, int], of: np.ndarray, matrix: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """The likeliest class of every word without a place, and the class matrix of all words.
+
+    The frame has ``word``, its count ``n`` and its ``class``. Classes without words stay empty.
+    """
+    size = len(matrix)
+    after, before = _neighbour_gains(matrix)
+    closed = np.bincount(of[:-1], minlength=size)[: size - 1] == 0
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Three kinds of rows: a word's class (``second``); a word after one of class ``first``; pairs of classes."""
+        total = np.zeros(size * size, np.int64)
+
+        def whole_words(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+            times = np.diff(np.append(starts, len(rows)))
+            group = np.repeat(np.arange(len(starts)), times)
+            previous, following = np.divmod(rows["around"].to_numpy(), size)
+            cells = np.concatenate((group * 2 * size + following, group * 2 * size + size + previous))
+            profile = np.bincount(cells, minlength=len(starts) * 2 * size).reshape(-1, 2 * size)
+            gain = profile[:, :size] @ after.T + profile[:, size:] @ before.T
+            best = np.where(closed, -np.inf, gain[:, : size - 1]).argmax(1)
+            own = best[group]
+            for first, second, known in ((own, following, following), (previous, own, previous)):
+                total[:] += np.bincount((first * size + second)[known < size - 1], minlength=size * size)
+            open_pair = rows["next"].is_valid().to_numpy()
+            more = int(open_pair.sum())
+            words = pa.concat_arrays([rows["word"].take(starts).combine_chunks(), rows["next"].drop_null().combine_chunks()])
+            return pa.RecordBatch.from_arrays([
+                words,
+                pa.concat_arrays([pa.nulls(len(starts), pa.int32()), pa.array(own[open_pair], pa.int32())]),
+                pa.concat_arrays([pa.array(best, pa.int32()), pa.nulls(more, pa.int32())]),
+                pa.array(np.append(times, np.ones(more, np.int64)), pa.int64()),
+            ], names)
+
+        names, held = ["word", "first", "second", "n"], None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([held, rows]).combine_chunks() if held else rows
+            if not len(rows):
+                continue
+            word = rows["word"].combine_chunks()
+            starts = np.append(0, 1 + np.flatnonzero(pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)))
+            # The last word may go on in the next batch.
+            held = rows.slice(starts[-1])
+            if len(starts) > 1:
+                yield whole_words(rows.slice(0, starts[-1]), starts[:-1])
+        if held:
+            yield whole_words(held, np.zeros(1, np.int64))
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([
+            pa.nulls(len(pairs), pa.binary()), pa.array(pairs // size, pa.int32()), pa.array(pairs % size, pa.int32()), pa.array(total[pairs]),
+        ], names)
+
+    rows = _other_words(docs, text_column, places, of).mapInArrow(placed, "word binary, first int, second int, n long")
+    rows = stage(rows, reliable=True)
+    others = rows.where("first is null").select("word", "n", F.col("second").alias("class"))
+    # Pairs of two words without a place: the second word's class is joined.
+    both = rows.where("second is null").groupBy("word", "first").agg(F.sum("n").alias("n"))
+    both = both.join(others.select("word", F.col("class").alias("second")), "word").select("first", "second", "n")
+    pairs = both.unionByName(rows.where("word is null").select("first", "second", "n")).groupBy("first", "second").agg(F.sum("n").alias("n"))
+    whole = matrix.copy()
+    whole[-1], whole[:, -1] = 0, 0
+    for first, second, n in pairs.collect():
+        whole[first, second] += n
+    return others, whole
+
+
 @dataclass
 class ClassModel:
-    """A fitted model; everything but ``counts`` is bounded by the fitting parameters."""
+    """A fitted model; everything but ``others`` is bounded by the fitting parameters."""
 
-    counts: DataFrame  # every training token with its count
+    others: DataFrame  # word, count (n) and class of the training tokens that are not in ``words``
     total: int  # training tokens
     distinct: int  # different training tokens
     words: dict[bytes, int]  # places of the most frequent tokens
     log_count: np.ndarray  # log10(count + 1) by place
-    emission: np.ndarray  # log10 of a word's share of its class by place; last: an unlisted word
-    class_of: np.ndarray  # class by place; last: an unlisted word
+    emission: np.ndarray  # log10 of a word's share of its class by place; last: an unseen word
+    class_of: np.ndarray  # class by place; last: an unseen word
+    class_size: np.ndarray  # log10 of the training tokens of each class; last: 0
     transition: np.ndarray  # log10 p(class | previous class)
 
 
@@ -243,10 +358,11 @@ def fit_class_model(
     frequent: int = 400_000,
     rounds: int = 10,
 ) -> ClassModel:
-    """Count tokens, cluster the vocabulary and estimate the model from all texts of ``docs``.
+    """Count tokens, put them into classes and estimate the model from all texts of ``docs``.
 
-    ``vocabulary`` bounds the words that are clustered and ``frequent`` those whose counts are
-    shipped to the tasks. An empty table gives a model that knows no token.
+    ``vocabulary`` bounds the words that are clustered with each other, before all others join their
+    classes, and ``frequent`` those whose classes and counts are shipped to the tasks. An empty
+    table gives a model that knows no token.
     """
     counts = stage(count_tokens(docs, text_column), reliable=True)
     sums = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
@@ -254,23 +370,29 @@ def fit_class_model(
     ranked = _most_frequent(counts, frequent)
     n = np.array([c for _, c in ranked], np.float64)
     known = min(vocabulary, len(ranked))
+    places = {word: i for i, (word, _) in enumerate(ranked[:known])}
     if known:
-        places = {word: i for i, (word, _) in enumerate(ranked[:known])}
         of, matrix = exchange_classes(docs, text_column, places, classes, rounds)
     else:
         of, matrix = np.array([classes]), np.zeros((classes + 1, classes + 1))
-    # Classes that have lost all their words keep no probability; the last class always has some.
-    prior = matrix.sum(0) + (np.bincount(of, minlength=classes + 1) > 0)
-    prior /= prior.sum()
-    transition = (matrix + classes * prior) / (matrix.sum(1, keepdims=True) + classes)
+    others, matrix = _place_others(docs, text_column, places, of, matrix)
     class_of = np.append(of[:known], np.full(len(ranked) - known + 1, classes))
-    # Words outside the vocabulary, and one unseen word, each with one extra count.
-    outside = (total - n[:known].sum()) + (distinct - known) + 1
-    held = np.bincount(of[:known], n[:known], classes + 1)
-    emission = np.concatenate((n[:known] / held[of[:known]], (n[known:] + 1) / outside, [1 / outside]))
+    if len(ranked) > known:
+        # Words of equal count are all ranked or all left to the join.
+        listed = others.where(F.col("n") >= ranked[-1][1]).toArrow()
+        found = dict(zip(listed["word"].to_pylist(), listed["class"].to_pylist()))
+        class_of[known:-1] = [found[word] for word, _ in ranked[known:]]
+    if ranked:
+        others = others.where(F.col("n") < ranked[-1][1])
+    # Every token follows one other, so a column's sum is its class's tokens. Classes without words
+    # get no probability; the unseen word has that of one count among all words.
+    held, unseen = matrix.sum(0), 1 / (total + distinct + 1)
+    transition = (matrix + classes * held / max(1, total)) / (matrix.sum(1, keepdims=True) + classes) * (1 - unseen)
+    transition[:, -1] = unseen
+    class_size = np.log10(np.maximum(held, 1))
     return ClassModel(
-        counts, total, distinct, {word: i for i, (word, _) in enumerate(ranked)}, np.log10(n + 1),
-        np.log10(emission), class_of, np.log10(np.maximum(transition, 1e-300)),
+        others, total, distinct, {word: i for i, (word, _) in enumerate(ranked)}, np.log10(n + 1),
+        np.append(np.log10(n) - class_size[class_of[:-1]], 0.0), class_of, class_size, np.log10(np.maximum(transition, 1e-300)),
     )
 
 
@@ -285,38 +407,66 @@ def score_texts(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.words, model.log_count, model.emission, model.class_of, model.transition)
     )
+    matrices = docs.sparkSession.sparkContext.broadcast((model.class_size, model.transition))
 
-    @pandas_udf("n_tokens long, n_known long, counted double, score double, rest array<binary>")
+    @pandas_udf("n_tokens long, n_known long, counted double, score double, rest array<binary>, pairs array<int>")
     def scored(texts: pd.Series) -> pd.DataFrame:
+        """Scores of what is listed; unlisted words in ``rest``, and the pairs of classes they are part of.
+
+        In ``pairs`` -1 stands for the class of the first word of ``rest``, -2 for that of the second.
+        """
         words, log_count, emission, class_of, transition = shared.value
         unlisted = len(log_count)
-        start = class_of[words.get(END, unlisted)]
         out = []
         for text in texts:
             tokens = tokens_of(text)
             ids = np.fromiter(map(words.get, tokens, repeat(unlisted)), np.int64, len(tokens))
             listed = ids < unlisted
-            path = class_of[ids]
-            score = emission[ids].sum() + transition[np.concatenate(([start], path[:-1])), path].sum()
-            rest = [tokens[i] for i in np.flatnonzero(~listed)]
-            out.append((len(ids), int(listed.sum()), log_count[ids[listed]].sum(), score, rest))
-        return pd.DataFrame(out, columns=["n_tokens", "n_known", "counted", "score", "rest"])
-
-    # Marked non-deterministic so that no optimizer rule evaluates it twice for a row.
+            path, rest = class_of[ids], {}
+            for i in np.flatnonzero(~listed).tolist():
+                path[i] = -1 - rest.setdefault(tokens[i], len(rest))
+            # The end token also precedes the first word.
+            previous = np.concatenate((path[-1:], path[:-1]))
+            sure = (path >= 0) & (previous >= 0)
+            score = emission[ids[listed]].sum() + transition[previous[sure], path[sure]].sum()
+            pairs = np.stack((previous[~sure], path[~sure]), 1).ravel().astype(np.int32)
+            out.append((len(ids), int(listed.sum()), log_count[ids[listed]].sum(), score, list(rest), pairs))
+        return pd.DataFrame(out, columns=["n_tokens", "n_known", "counted", "score", "rest", "pairs"])
+
+    @pandas_udf("n_known long, counted double, score double")
+    def completed(pairs: pd.Series, places: pd.Series, counts: pd.Series, classes: pd.Series) -> pd.DataFrame:
+        """What the pairs with unlisted words add, given the places in ``rest`` of those seen in training."""
+        class_size, transition = matrices.value
+        out = []
+        for pair, place, count, found in zip(pairs, places, counts, classes):
+            if not len(pair):
+                out.append((0, 0.0, 0.0))
+                continue
+            n, of = np.zeros(-pair.min(), np.int64), np.full(-pair.min(), len(class_size) - 1)
+            if place is not None:
+                n[place], of[place] = count, found
+            own = -1 - pair[1::2][pair[1::2] < 0]
+            path = pair.astype(np.int64)
+            path[pair < 0] = of[-1 - path[pair < 0]]
+            share = np.log10(np.maximum(n, 1)) - class_size[of]
+            score = transition[path[::2], path[1::2]].sum() + share[own].sum()
+            out.append((int((n[own] > 0).sum()), np.log10(n[own] + 1).sum(), score))
+        return pd.DataFrame(out, columns=["n_known", "counted", "score"])
+
+    # Marked non-deterministic so that no optimizer rule evaluates them twice for a row.
     read = scored.asNondeterministic()(utf8(text_column))
     # Row numbers of a written table stay the same when it is read again.
     rows = stage(docs.select(F.col(f"`{id_column}`").alias("id"), read.alias("s")).select("id", "s.*"), reliable=True)
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     rare = (
-        rows.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-        .join(model.counts, "word").groupBy("row")
-        .agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("extra"))
+        rows.select("row", F.posexplode("rest").alias("place", "word")).join(model.others, "word")
+        .groupBy("row").agg(F.collect_list(F.struct("place", "n", "class")).alias("found"))
     )
-    found, extra = F.coalesce("found", F.lit(0)), F.coalesce("extra", F.lit(0.0))
+    more = completed.asNondeterministic()("pairs", "found.place", "found.n", "found.class")
     level = math.log10(model.total + model.distinct + 1)
-    return rows.join(rare, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + found).alias("n_known"),
+    return rows.drop("rest").join(rare, "row", "left").withColumn("more", more).select(
+        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.col("more.n_known")).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("counted") + extra - F.col("n_tokens") * F.lit(level)).alias("base_score"),
-        (F.col("score") + extra).alias("score"),
+        (F.col("counted") + F.col("more.counted") - F.col("n_tokens") * F.lit(level)).alias("base_score"),
+        (F.col("score") + F.col("more.score")).alias("score"),
     )

@@ -57,6 +57,31 @@ def test_classes_beat_single_words_on_held_out_texts(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows) + 0.25 * 30 * len(rows)
 
 
+@pytest.mark.parametrize("frequent", [1000, 30])
+def test_words_outside_the_vocabulary_join_the_classes(spark, frequent):
+    """Only 21 of 81 words are clustered; the others' classes tell the languages apart all the same."""
+    texts = made_up_texts()
+    model = fit_class_model(frame(spark, texts[:200]), classes=4, vocabulary=21, frequent=frequent)
+    of = {w: int(model.class_of[i]) for w, i in model.words.items()} | {r.word: r["class"] for r in model.others.collect()}
+    of = {bytes(w): c for w, c in of.items()}
+    assert len(of) == 81 and max(of.values()) < 4
+    assert not {c for w, c in of.items() if w[:1] == b"a"} & {c for w, c in of.items() if w[:1] == b"b"}
+    rows = score_texts(frame(spark, texts[200:]), model).collect()
+    assert sum(r.score for r in rows) > sum(r.base_score for r in rows) + 0.25 * 30 * len(rows)
+
+
+def test_joined_classes_score_like_shipped_ones(spark):
+    texts = made_up_texts(60)
+    tested = frame(spark, texts[:5] + ["new a1 new new b2", "", None])
+    scores, shipped = [], []
+    for frequent in (1000, 30):
+        model = fit_class_model(frame(spark, texts), classes=4, vocabulary=10, frequent=frequent)
+        shipped.append(len(model.words))
+        scores.append([r.score for r in score_texts(tested, model).orderBy("doc_id").collect()])
+    assert 10 <= shipped[1] < shipped[0]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_empty_tables(spark):
     empty = frame(spark, ["x"]).limit(0)
     model = fit_class_model(empty)
