@@ -5,8 +5,9 @@ a digest, a section's digest is that of its paragraphs' digests, and the root th
 sections' digests. Equal roots mean equal texts; where roots differ, only the sections whose
 digests differ need to be opened to find the edited paragraphs.
 
-The leaves below a paragraph are short passages of a few words. The share of passages that two
-trees have in common says how alike the texts are, whatever their length.
+The leaves below a paragraph are short passages, one from every word on, so that a word put in or
+taken out changes only the passages around it. The share of passages that two trees have in common
+says how alike the texts are, whatever their length.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orebody.llm.text import drop_names
+from orebody.llm.text import WORD_PATTERN, drop_names
 
 SECTION_BREAK = "\n\n"
 PARAGRAPH_BREAK = "\n"
-# A passage: up to four words of one paragraph with the white space after them.
-PASSAGE_PATTERN = r"(?:[^\x20\x09-\x0D]+[\x20\x09\x0B-\x0D]*){1,4}"
+# Words of a passage; a paragraph with fewer words is one passage.
+PASSAGE_WORDS = 4
 
 
 def _digest(children: Column) -> Column:
@@ -27,6 +28,17 @@ def _digest(children: Column) -> Column:
     return F.md5(F.array_join(children, "").cast("binary"))
 
 
+def _passages(text: Column) -> Column:
+    """Distinct hashes of all runs of ``PASSAGE_WORDS`` words within a paragraph."""
+    words = F.transform(F.split(text, PARAGRAPH_BREAK), lambda p: F.regexp_extract_all(p, F.lit(WORD_PATTERN), F.lit(0)))
+
+    def runs(w: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (PASSAGE_WORDS - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, PASSAGE_WORDS)))
+
+    return F.array_distinct(F.flatten(F.transform(F.filter(words, lambda w: F.size(w) > 0), runs)))
+
+
 def merkle_tree(text: str | Column) -> Column:
     """The tree of a text column: ``root``, ``sections`` and ``passages``.
 
@@ -42,10 +54,7 @@ def merkle_tree(text: str | Column) -> Column:
     )
     sections = F.transform(paragraphs, lambda ps: F.struct(_digest(ps).alias("digest"), ps.alias("paragraphs")))
     root = F.sha2(F.array_join(F.transform(paragraphs, _digest), "").cast("binary"), 256)
-    passages = F.array_distinct(
-        F.transform(F.regexp_extract_all(whole, F.lit(PASSAGE_PATTERN), F.lit(0)), lambda p: F.xxhash64(F.rtrim(p)))
-    )
-    return F.struct(root.alias("root"), sections.alias("sections"), passages.alias("passages"))
+    return F.struct(root.alias("root"), sections.alias("sections"), _passages(whole).alias("passages"))
 
 
 def likeness(left: Column, right: Column) -> Column:

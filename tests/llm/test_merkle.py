@@ -22,6 +22,15 @@ def test_edits_are_located(spark):
     assert compared(spark, text, text + "\nmore\n\nlast")[2] == [(1, 3), (2, 0)]
 
 
+def test_a_word_put_in_or_taken_out_leaves_texts_alike(spark):
+    words = [f"w{i}" for i in range(120)]
+    text = " ".join(words)
+    assert compared(spark, text, "new " + text)[1] == 2 * 117 / (117 + 118)
+    assert compared(spark, text, " ".join(words[1:]))[1] == 2 * 116 / (117 + 116)
+    assert compared(spark, text, " ".join(words[:60] + ["new"] + words[60:]))[1] == 2 * 114 / (117 + 118)
+    assert compared(spark, text, " ".join(reversed(words)))[1] == 0
+
+
 def test_every_change_changes_the_root(spark):
     texts = ["", "a", "a ", " a", "a\n", "\na", "a\n\n", "a\n\n\n", "a\n\na", "a\na", "a\n \na", "A", "é", "e\u0301"]
     docs = spark.createDataFrame([(t,) for t in texts + texts], "text string")
