@@ -26,8 +26,14 @@ def _beside(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    model = queries.quality_classifier(spark, base, docs)
+    """Documents that the quality classifier accepts.
+
+    It learns from the labelled documents under ``base``, whichever documents are judged. If these do
+    not hold both good and bad ones, nothing tells documents apart and all are kept.
+    """
+    model = queries.quality_classifier(spark, base)
+    if not model.linear.any():
+        return docs
     rows = _beside(docs, "text", *queries.QUALITY_METADATA)
     scored = quality_model.score_quality(rows, model, metadata=queries.QUALITY_METADATA)
     return scored.where("predicted = 1").select(f"{DOCUMENT}.*")

@@ -40,6 +40,21 @@ def test_stages_keep_columns_and_their_decisions_hold(spark, base, tmp_path):
     assert set(left["source mixing"]) == set(left["packing"]) <= good
 
 
+def test_documents_without_labels_are_judged_by_the_labelled_ones(spark, base):
+    docs = spark.read.parquet(f"{base}/documents.parquet").where("doc_id < 120")
+    fresh = docs.withColumn("doc_id", docs["doc_id"] + 1000)
+    kept = {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, fresh, base).collect()}
+    assert kept == {1000 + i for i in range(120) if i % 4}
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 0), (4, 0)]])
+def test_all_documents_stay_without_labels_to_learn_from(spark, base, tmp_path, labels):
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_stages_take_an_empty_table(spark, base):
     docs = spark.read.parquet(f"{base}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
