@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orebody.llm import (
-    class_lm, length_packing, quality_model, quality_rules, shard_table, simhash, source_mixing, url_rules,
+    class_lm, length_packing, quality_model, quality_rules, ranked_search, repeated_passages, shard_table, simhash,
+    source_mixing, url_rules, whitening,
 )
 from orebody.llm.text import fold
 from orebody.sources.tables import read_raw
@@ -98,3 +99,42 @@ def quality_ledger(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality_rules.rejects(quality_rules.BASE_POLICY).alias("base_failed"), "kept", "failures", "policy",
     )
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Whitened value of every embedding for each of the 32 leading components.
+
+    Entries are taken as whole numbers of 64ths. ``deviation`` is the exact squared distance from the
+    mean times the squared number of vectors (null beyond 64 bits).
+    """
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = read_raw(spark, base, "embeddings").where(whitening.is_usable("embedding")).select("vec_id", whole.alias("whole"))
+    model = whitening.fit_whitening(rows, "whole", components=32)
+    result = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], result)
+    n = F.lit(model.rows).cast("long")
+    away = F.zip_with("whole", F.lit(model.sums), lambda x, s: n * x - s)
+    explained = F.lit([float(v) for v in model.variances / model.total_variance])
+    return (
+        whitening.whiten(rows, model, "whole").where("whitened is not null")
+        .withColumn("deviation", F.aggregate(away, F.lit(0).cast("long"), lambda t, d: F.try_add(t, F.try_multiply(d, d))))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+            F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_raw(spark, base, "documents").select("doc_id", "text")
+    return ranked_search.rank_documents(docs, read_raw(spark, base, "benchmark"))
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier one has."""
+    docs = read_raw(spark, base, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_repeats(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
