@@ -31,17 +31,20 @@ from orebody.llm.text import utf8
 from orebody.session import stage
 
 ANCHOR = 16
-# Text bytes of a pack (a longer text has a pack of its own), and those taken up at a time.
+# Text bytes of a pack (a longer text has a pack of its own), and those taken up at a time: few enough
+# for the processor's cache.
 PACK_BYTES = 8 << 20
-_TEXT_HELD = 1 << 21
+_TEXT_HELD = 1 << 16
 # Bytes of the anchors or pieces in a group, and suffixes sorted at a time.
 GROUP_BYTES = 16 << 20
-_SUFFIXES = 1 << 20
+_SUFFIXES = 1 << 18
 # Text sampled for frequent strings, the longest text in the sample, and the share of its documents
 # from which a string is frequent.
 SAMPLE_BYTES = 8 << 20
 SAMPLE_LONGEST = 1 << 16
 FREQUENT = 1 / 300
+# Low bits of an anchor's hash that are left out when packs compare anchors.
+_DROPPED = 16
 # Stands for a null id: such documents come last.
 _LAST = np.iinfo(np.int64).max
 
@@ -211,10 +214,6 @@ def _shared_anchors(packs: DataFrame, min_bytes: int, groups: int, frequent) ->
     return dealt.groupBy("bucket").applyInArrow(compared, "pack long, n int, anchors binary").where("n > 0")
 
 
-# Low bits of an anchor's hash that are left out when packs compare anchors.
-_DROPPED = 16
-
-
 def _gaps(values: np.ndarray) -> bytes:
     """Sorted numbers as their differences, byte by byte, which compresses to a few bytes each."""
     return _squeezed(np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.copy())
