@@ -253,6 +253,8 @@ def _in_several(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def _spans(packs: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[int, bytes]:
     """Spans by pack: text number, start and end of each, touching ones as one."""
+    if not len(packs):
+        return {}
     order = np.lexsort((starts, texts, packs))
     packs, texts, starts, ends = packs[order], texts[order], starts[order], ends[order]
     new = np.ones(len(order), bool)
