@@ -33,10 +33,10 @@ from orebody.session import stage
 ANCHOR = 16
 # Text bytes of a pack (a longer text has a pack of its own), and those taken up at a time: few enough
 # for the processor's cache.
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 _TEXT_HELD = 1 << 16
 # Bytes of the anchors or pieces in a group, and suffixes sorted at a time.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 _SUFFIXES = 1 << 18
 # Text sampled for frequent strings, the longest text in the sample, and the share of its documents
 # from which a string is frequent.
