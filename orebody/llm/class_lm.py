@@ -42,6 +42,9 @@ END = b""
 _WORDS_HELD = 400_000
 _PAIRS_HELD = 4_000_000
 _ROWS_HELD = 50_000
+# Pairs of neighbours in a packed block, and how its columns are stored.
+_BLOCK_PAIRS = 1_000_000
+_BLOCK_KINDS = (np.int32, np.int32, np.int8, np.int64)
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -93,16 +96,34 @@ def _most_frequent(counts: DataFrame, limit: int) -> list[tuple[bytes, int]]:
     return sorted(zip(found["word"].to_pylist(), found["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
 
 
-def _pairs(docs: DataFrame, text_column: str, places: dict[bytes, int]) -> DataFrame:
-    """Neighbouring places in all texts: ``first``, ``second`` and ``n`` (unlisted words: the last place)."""
+def _neighbour_blocks(docs: DataFrame, text_column: str, places: dict[bytes, int]) -> DataFrame:
+    """How often places follow each other in all texts (unlisted words: the last place), as packed arrays.
+
+    Each pair is there by its first word (``side`` 0) and by its second (1). All pairs of a word lie in
+    one partition; it has at most one per place and side, which bounds the most frequent word's share.
+    """
     size = len(places) + 1
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = docs.sparkSession.sparkContext.broadcast(places)
-
-    def packed(codes: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(codes or [np.zeros(0, np.int64)]), return_counts=True)
+    kinds = {"codes": np.int64, "n": np.int64}
+
+    def summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(codes)
+        first = np.flatnonzero(np.diff(codes[order], prepend=-1))
+        return codes[order][first], np.add.reduceat(n[order], first) if len(first) else n
+
+    def dealt(codes: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(codes), return_counts=True)
+        first, second = np.divmod(found, size)
+        # Codes hold the word, the side and the other word.
+        both, n = np.concatenate((first * 2 * size + second, second * 2 * size + size + first)), np.tile(n, 2)
+        part = np.concatenate((first, second)) % tasks
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(tasks + 1))
+        held = np.flatnonzero(np.diff(edges))
+        rows = [order[edges[p] : edges[p + 1]] for p in held]
         return pa.RecordBatch.from_arrays(
-            [pa.array(found // size, pa.int32()), pa.array(found % size, pa.int32()), pa.array(n, pa.int64())],
-            ["first", "second", "n"],
+            [pa.array(held, pa.int32()), *[pa.array([v[r].tobytes() for r in rows], pa.binary()) for v in (both, n)]], ["part", *kinds]
         )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,53 +136,38 @@ def _pairs(docs: DataFrame, text_column: str, places: dict[bytes, int]) -> DataF
                 held.append(np.concatenate(([end], ids[:-1])) * size + ids)
                 count += len(ids)
                 if count > _PAIRS_HELD:
-                    yield packed(held)
+                    yield dealt(held)
                     held, count = [], 0
-        yield packed(held)
-
-    partial = docs.select(utf8(text_column).alias("text")).mapInArrow(counted, "first int, second int, n long")
-    return partial.groupBy("first", "second").agg(F.sum("n").alias("n"))
-
-
-def _neighbour_blocks(pairs: DataFrame) -> DataFrame:
-    """The pairs twice, by first and by second word, as packed arrays per task.
-
-    All pairs of a word lie in one partition, spread by word. A word has at most one pair per
-    vocabulary entry and side, which bounds the most frequent word's share.
-    """
-    sides = pairs.select(F.col("first").alias("word"), F.col("second").alias("other"), F.lit(0).alias("side"), "n").unionByName(
-        pairs.select(F.col("second").alias("word"), F.col("first").alias("other"), F.lit(1).alias("side"), "n")
-    )
+        if held:
+            yield dealt(held)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, n, held = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+        more = []
         for batch in batches:
-            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
-            kinds = (np.int32, np.int32, np.int8, np.int64)
+            for i in range(batch.num_rows):
+                more.append([np.frombuffer(batch.column(name)[i].as_py(), kind) for name, kind in kinds.items()])
+                held += len(more[-1][0])
+                if held > _PAIRS_HELD:
+                    codes, n = summed(*(np.concatenate(c) for c in zip((codes, n), *more)))
+                    more, held = [], 0
+        codes, n = summed(*(np.concatenate(c) for c in zip((codes, n), *more)))
+        word, rest = np.divmod(codes, 2 * size)
+        side, other = np.divmod(rest, size)
+        for at in range(0, len(codes), _BLOCK_PAIRS):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([c.astype(k).tobytes()], pa.binary()) for c, k in zip(columns, kinds)], ["word", "other", "side", "n"]
+                [pa.array([c[at : at + _BLOCK_PAIRS].astype(k).tobytes()], pa.binary()) for c, k in zip((word, other, side, n), _BLOCK_KINDS)],
+                ["word", "other", "side", "n"],
             )
 
-    return sides.repartition("word").mapInArrow(pack, "word binary, other binary, side binary, n binary")
+    rows = docs.select(utf8(text_column).alias("text")).mapInArrow(counted, "part int, codes binary, n binary")
+    return rows.repartition(tasks, "part").mapInArrow(packed, "word binary, other binary, side binary, n binary")
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     for batch in batches:
         for row in zip(*(batch.column(i) for i in range(4))):
-            yield [np.frombuffer(v.as_py(), k) for v, k in zip(row, (np.int32, np.int32, np.int8, np.int64))]
-
-
-def _class_matrix(blocks: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
-    """How often each class follows each class."""
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size)
-        for word, other, side, n in _unpacked(batches):
-            own = side == 0
-            total += np.bincount(classes[word[own]] * size + classes[other[own]], n[own], size * size)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-    parts = blocks.mapInArrow(summed, "total binary").collect()
-    return sum((np.frombuffer(r["total"]) for r in parts), np.zeros(size * size)).reshape(size, size)
+            yield [np.frombuffer(v.as_py(), k) for v, k in zip(row, _BLOCK_KINDS)]
 
 
 def _neighbour_gains(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,35 +179,54 @@ def _neighbour_gains(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.log(smooth / smooth.sum(1)[:, None]), np.log(smooth / smooth.sum(0)[None, :]).T
 
 
-def _best_classes(blocks: DataFrame, classes: np.ndarray, matrix: np.ndarray, turn: int) -> dict[int, int]:
-    """The likeliest class of every word whose turn it is, given its neighbours' classes.
+def _exchange(
+    blocks: DataFrame, classes: np.ndarray, size: int, matrix: np.ndarray | None = None, turn: int = 0
+) -> tuple[dict[int, int], np.ndarray]:
+    """One pass over all pairs: the likeliest class of every word whose turn it is, and the class matrix.
 
-    The last class (words outside the vocabulary) neither gains nor loses words.
+    The matrix counts how often each class follows each class; the one given, from the pass before,
+    says how likely classes are. Without it no word moves. The last class (words outside the
+    vocabulary) neither gains nor loses words. Parts of the matrix are added up before they reach the
+    driver, which gets one number per word and cell however many tasks there are.
     """
-    size = len(matrix)
-    after, before = _neighbour_gains(matrix)
+    gains = None if matrix is None else _neighbour_gains(matrix)
 
-    def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = np.zeros(0, np.int32)
-        profile = np.zeros((0, 2 * size))
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of a word and its class, then of cells of the matrix (-1 and below) and their counts."""
+        total, profiles = np.zeros(size * size), {}
         for word, other, side, n in _unpacked(batches):
-            found = np.unique(word)
-            fresh = np.setdiff1d(found, words)
-            if len(fresh):
-                words = np.concatenate((words, fresh))
-                profile = np.concatenate((profile, np.zeros((len(fresh), 2 * size))))
-            order = np.argsort(words)
-            at = order[np.searchsorted(words, word, sorter=order)].astype(np.int64)
-            cells = at * (2 * size) + side * size + classes[other]
-            profile += np.bincount(cells, n, profile.size).reshape(profile.shape)
-        mine = (words % 2 == turn) & (classes[words] != size - 1)
-        words, profile = words[mine], profile[mine]
+            own = side == 0
+            total += np.bincount(classes[word[own]] * size + classes[other[own]], n[own], size * size)
+            if gains is None:
+                continue
+            mine = (word % 2 == turn) & (classes[word] != size - 1)
+            found, at = np.unique(word[mine], return_inverse=True)
+            cells = at * (2 * size) + side[mine].astype(np.int64) * size + classes[other[mine]]
+            profile = np.bincount(cells, n[mine], len(found) * 2 * size).reshape(-1, 2 * size)
+            if not len(found):
+                continue
+            # Blocks are in order of words: the last one may go on in the next block.
+            if found[0] in profiles:
+                profile[0] += profiles.pop(found[0])
+            elif profiles:
+                yield moved(np.array(list(profiles)), np.stack(list(profiles.values())))
+            yield moved(found[:-1], profile[:-1])
+            profiles = {found[-1]: profile[-1]}
+        if profiles:
+            yield moved(np.array(list(profiles)), np.stack(list(profiles.values())))
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(-1 - cell, pa.int32()), pa.array(total[cell])], ["word", "value"])
+
+    def moved(words: np.ndarray, profile: np.ndarray) -> pa.RecordBatch:
+        after, before = gains
         gain = profile[:, :size] @ after.T + profile[:, size:] @ before.T
-        best = gain[:, : size - 1].argmax(1) if len(words) else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), pa.array(best, pa.int32())], ["word", "class"])
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), pa.array(gain[:, : size - 1].argmax(1).astype(float))], ["word", "value"])
 
-    found = blocks.mapInArrow(moved, "word int, class int").toArrow()
-    return dict(zip(found["word"].to_pylist(), found["class"].to_pylist()))
+    found = blocks.mapInArrow(passed, "word int, value double").groupBy("word").agg(F.sum("value").alias("value")).toArrow()
+    word, value = found["word"].to_numpy(), found["value"].to_numpy()
+    new = np.zeros(size * size)
+    new[-1 - word[word < 0]] = value[word < 0]
+    return dict(zip(word[word >= 0].tolist(), value[word >= 0].astype(int).tolist())), new.reshape(size, size)
 
 
 def exchange_classes(
@@ -214,18 +239,19 @@ def exchange_classes(
     """
     size = classes + 1
     of = np.append(np.arange(len(places)) % classes, classes)
-    blocks = stage(_neighbour_blocks(_pairs(docs, text_column, places)), reliable=True)
+    blocks = stage(_neighbour_blocks(docs, text_column, places), reliable=True)
+    _, matrix = _exchange(blocks, of, size)
     for _ in range(rounds):
         moved = 0
         for turn in (0, 1):
-            found = _best_classes(blocks, of, _class_matrix(blocks, of, size), turn)
+            found, matrix = _exchange(blocks, of, size, matrix, turn)
             of = of.copy()
             for word, best in found.items():
                 moved += of[word] != best
                 of[word] = best
         if 1000 * moved < len(places):
             break
-    return of, _class_matrix(blocks, of, size)
+    return of, _exchange(blocks, of, size)[1]
 
 
 def _other_words(docs: DataFrame, text_column: str, places: dict[bytes, int], of: np.ndarray) -> DataFrame:
