@@ -105,7 +105,8 @@ def pack_by_length(
     groups = max(4 * tasks, total // GROUP_ROWS)
     # Sequences are numbered within hash ranges of their bucket; adding the sizes of the ranges
     # before gives their number in the bucket without sorting a whole bucket in one task.
-    spread = F.pmod(F.col("order"), F.lit(groups))
+    # Ranges follow the hash, so the order is that of the hash whatever the number of ranges.
+    spread = F.least(F.floor((F.col("order") / F.lit(2.0**64) + 0.5) * groups), F.lit(groups - 1))
     # Dealing by hash range alone gives every task equal parts of each bucket.
     placed = rows.withColumns({"bucket": bucket.cast("long"), "group": spread}).repartition(tasks, "group")
     ahead = Window.partitionBy("bucket").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
