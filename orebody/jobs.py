@@ -22,12 +22,14 @@ from orebody.operators.filters import drop_blank_sets, drop_incomplete, in_perio
 from orebody.operators.normalize import normalize_decimals
 from orebody.operators.rollup import rollup_project_locations, rollup_report_locations
 from orebody.operators.sort import sort_by_ticker
-from orebody.plans import cash, checks, daily, dilution, enriched, lookups, profiles, refresh, snapshot
+from orebody.plans import (
+    boards, cash, checks, daily, dilution, enriched, lookups, matching, profiles, refresh, snapshot, spending,
+)
 from orebody.schemas import DASHBOARD_PERIODS, PROJECT_AREA
 from orebody.session import shared_work_dir
 from orebody.sources.search import SearchSink, published_counts
 from orebody.sources.tables import Tables, read_raw, table_path
-from orebody.streaming import activity, events
+from orebody.streaming import activity, activity_stream, events, sessions
 
 
 # Log files that one micro-batch of the replayed ingestion takes, in bytes.
@@ -437,19 +439,25 @@ def event_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return activity.late_arrivals(_stored_log(spark, base))
 
 
-def event_activity_hourly(spark: SparkSession, base: str) -> DataFrame:
-    """Events and active clients per topic and hour of creation, from the log read as a stream.
+def event_activity_hourly(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Events and active clients per topic and hour of creation, counted from the log as a stream.
 
-    The stream stores each micro-batch in a folder of its own, which a replay replaces, so stopping
-    and resuming never stores a message twice; the counts are taken from what is stored.
+    With ``state`` (a folder) the count goes on from where it stopped and reads new log files only;
+    without it, a count starts anew in the shared work folder.
     """
-    run = os.path.join(shared_work_dir(spark), "event_activity", uuid.uuid4().hex)
-    sink = events.batch_folder_sink(os.path.join(run, "messages"))
-    query = events.event_ingest(
-        _log_stream(spark, base), sink, os.path.join(run, "checkpoint"), trigger={"availableNow": True}, decode=False
-    )
-    query.awaitTermination()
-    return activity.hourly_activity(spark.read.parquet(os.path.join(run, "messages")).drop("batch"))
+    state = state or os.path.join(shared_work_dir(spark), "event_activity", uuid.uuid4().hex)
+    activity_stream.count_hourly(_log_stream(spark, base), state, trigger={"availableNow": True}).awaitTermination()
+    return activity_stream.hourly_counts(spark, state)
+
+
+def client_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of each client's events without a silence of more than four hours."""
+    return sessions.client_sessions(_stored_log(spark, base))
+
+
+def event_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Map cells with at least as many events in and around them as around any neighbour."""
+    return sessions.event_hotspots(_stored_log(spark, base))
 
 
 # Cash and spending.
@@ -465,6 +473,23 @@ def commodity_spending(spark: SparkSession, base: str) -> DataFrame:
     return cash.commodity_spending(_t(spark, base).financials)
 
 
+def spending_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Reporting companies and spending by quarter, country and commodity, with every subtotal."""
+    return spending.spending_cube(_t(spark, base).financials)
+
+
+def peer_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Where each company's cash and spending stand among its class in the same quarter."""
+    t = _t(spark, base)
+    return spending.peer_percentiles(t.companies, t.financials)
+
+
+def funding_watch(spark: SparkSession, base: str) -> DataFrame:
+    """Companies whose cash and later raises last less than two quarters."""
+    t = _t(spark, base)
+    return spending.funding_watch(t.financials, t.capital_raises)
+
+
 # Raises, people and companies.
 
 
@@ -484,6 +509,28 @@ def company_profile(spark: SparkSession, base: str) -> DataFrame:
     return refresh.company_profile(_t(spark, base))
 
 
+def board_at_raise(spark: SparkSession, base: str) -> DataFrame:
+    """Every capital raise with the persons in office at its company on that day."""
+    t = _t(spark, base)
+    return boards.board_at_raise(t.capital_raises, t.directors)
+
+
+def company_links(spark: SparkSession, base: str) -> DataFrame:
+    """Companies tied together by shared directors, their group and their influence in it."""
+    return boards.company_links(_t(spark, base).directors)
+
+
+def holder_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """The companies whose shareholder lists are most like each company's own."""
+    return matching.holder_overlap(_t(spark, base).shareholders)
+
+
+def ticker_repairs(spark: SparkSession, base: str) -> DataFrame:
+    """Tickers of any table that match no listed company, with the ticker probably meant."""
+    tables = {name: read_raw(spark, base, name) for name in matching.TICKER_COLUMNS}
+    return matching.ticker_repairs(read_raw(spark, base, "companies"), tables)
+
+
 # Publishing runs.
 
 

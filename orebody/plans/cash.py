@@ -32,8 +32,8 @@ def commodity_items() -> Column:
 def latest_reports(financials: DataFrame) -> DataFrame:
     """One report row per ticker and quarter: the last edited, then the last loaded.
 
-    A restated report thus replaces the first one. Columns: ticker, ``quarter``, ``BankBalance``,
-    ``ProjectSpending`` (null if a part is) and the commodity list.
+    A restated report thus replaces the first one. Columns: ticker, ``quarter``, ``EditDate``,
+    ``BankBalance``, ``ProjectSpending`` (null if a part is) and the commodity list.
     """
     rows = financials.select(
         TICKER, quarter_number(F.col("Period")).alias("quarter"), "EditDate", FINANCIALS_ID,
@@ -41,7 +41,7 @@ def latest_reports(financials: DataFrame) -> DataFrame:
         project_spending_abs().cast("double").alias("ProjectSpending"), COMMODITY_LIST,
     ).where(F.col(TICKER).isNotNull() & F.col("quarter").isNotNull())
     last = Window.partitionBy(TICKER, "quarter").orderBy(F.col("EditDate").desc_nulls_last(), F.col(FINANCIALS_ID).desc())
-    return rows.withColumn("place", F.row_number().over(last)).where("place = 1").drop("place", "EditDate", FINANCIALS_ID)
+    return rows.withColumn("place", F.row_number().over(last)).where("place = 1").drop("place", FINANCIALS_ID)
 
 
 def company_cash_history(financials: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ job and per index.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orebody.operators.joins import sized_broadcasts
 from orebody.plans import daily, enriched, profiles
@@ -23,6 +25,8 @@ from orebody.plans.lookups import (
     project_state_stage_name_lookup,
 )
 from orebody.plans.snapshot import financial_snapshot, financial_snapshot_raw, report_groups
+from orebody.schemas import DIRECTOR_ID, FINANCIALS_ID, HOLDER_ID, MARKET_ID, PROJECT_ID, RAISE_ID
+from orebody.sources.changes import DocumentStore
 from orebody.sources.search import (
     DASHBOARD_TARGETS,
     DIRECTOR_TARGETS,
@@ -93,6 +97,41 @@ def daily_load(tables: Tables, sink: SearchSink) -> Published:
     return done
 
 
+# Key and documents of every daily dataset.
+DAILY_DOCUMENTS: dict[str, tuple[str, Callable[[Tables], DataFrame]]] = {
+    "market_daily": (MARKET_ID, lambda t: daily.market_daily(t.market_data)),
+    "projects_daily": (PROJECT_ID, lambda t: daily.projects_daily(t.projects)),
+    "capital_raises_daily": (RAISE_ID, lambda t: daily.capital_raises_daily(t.capital_raises)),
+    "directors_daily": (DIRECTOR_ID, lambda t: daily.directors_daily(t.directors)),
+    "financials_daily": (FINANCIALS_ID, lambda t: daily.financials_daily(t.financials, t.start_caps)),
+    "shareholders_daily": (HOLDER_ID, lambda t: daily.shareholders_daily(t.shareholders)),
+}
+
+
+def daily_stores(spark: SparkSession, root: str) -> dict[str, DocumentStore]:
+    """The store of every daily dataset under ``root``."""
+    return {name: DocumentStore(spark, f"{root}/{name}", key) for name, (key, _) in DAILY_DOCUMENTS.items()}
+
+
+def first_publication(tables: Tables, root: str) -> None:
+    """Publish all daily documents under ``root``, which must not hold any yet."""
+    for name, store in daily_stores(tables.spark, root).items():
+        store.create(DAILY_DOCUMENTS[name][1](tables))
+
+
+def publish_changes(tables: Tables, root: str) -> DataFrame:
+    """Bring the daily documents under ``root`` up to date; returns ``dataset``, ``id``, ``change`` of each.
+
+    Only documents that were added, changed or removed since the last publication are written or
+    removed. Afterwards every store reads like a full reload.
+    """
+    done = [
+        store.update(DAILY_DOCUMENTS[name][1](tables)).select(F.lit(name).alias("dataset"), "id", "change")
+        for name, store in daily_stores(tables.spark, root).items()
+    ]
+    return reduce(DataFrame.unionByName, done)
+
+
 def enriched_refresh(tables: Tables, sink: SearchSink) -> Published:
     """All seven enriched jobs in one run, sharing lookups and snapshots, each published."""
     companies, market_data = tables.companies, tables.market_data

@@ -1,4 +1,4 @@
-"""Reports on decoded events: redeliveries removed, lateness, activity by hour."""
+"""Reports on decoded events: redeliveries removed, lateness."""
 
 from __future__ import annotations
 
@@ -66,16 +66,3 @@ def late_arrivals(log: DataFrame, late_after: float = LATE_AFTER) -> DataFrame:
     return topics.join(counts, "topic", "left").join(exact, "topic", "left").select(
         "topic", *[F.coalesce(c, none).alias(c) for c in ("dated", "undated", "late")], "max_delay_seconds", "delay_99_seconds"
     )
-
-
-def hourly_activity(log: DataFrame) -> DataFrame:
-    """Events and active clients per topic and clock hour of creation, each event once.
-
-    Events without a readable creation time share one row per topic with a null hour. Late events
-    count in the hour they were created.
-    """
-    events = events_deduplicated(log)
-    hour = F.date_trunc("hour", creation_time(F.col("CreationTime")))
-    return events.groupBy("topic", hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("ClientId").alias("clients")
-    )

@@ -36,7 +36,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        # Rounded twice, so that sums that differ in their last bits do not fall on two sides of a half.
+        return float(f"{float(f'{v:.13g}'):.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
