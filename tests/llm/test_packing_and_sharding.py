@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from orebody.llm import length_packing
 from orebody.llm.length_packing import optimal_boundaries, pack_by_length
 from orebody.llm.shard_table import fill_table, place_on_shards, write_shards
 
@@ -71,3 +72,15 @@ def test_placement_keeps_rows_and_equal_keys_together(spark, tmp_path):
     write_shards(placed, str(tmp_path / "out"), files_per_shard=2)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 202
     assert place_on_shards(docs.limit(0), ["a"]).count() == 0
+
+
+def test_batches_do_not_depend_on_the_partitions(spark):
+    docs = spark.createDataFrame([(i, "word " * (i * 37 % 90)) for i in range(700)], "doc_id long, text string")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(tuple, length_packing.pack_by_length(docs, max_length=50, batch_tokens=400).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
