@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orebody.llm import length_packing, queries, quality_model, quality_rules, simhash, source_mixing
-from orebody.session import shared_work_dir
+from orebody.session import remove_folder, shared_work_dir
 from orebody.sources.tables import read_raw
 
 
@@ -72,10 +72,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """Apply all stages to the documents under ``base``; intermediate results lie in the shared work folder."""
+    """Apply all stages to the documents under ``base``.
+
+    Results lie in the shared work folder; each stage's is removed once the next one is written.
+    """
     docs = read_raw(spark, base, "documents")
     folder = f"{shared_work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, base).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
+        if i:
+            remove_folder(spark, f"{folder}/{i - 1}")
     return docs

@@ -27,7 +27,7 @@ from orebody.plans import (
 )
 from orebody.schemas import DASHBOARD_PERIODS, PROJECT_AREA
 from orebody.session import shared_work_dir
-from orebody.sources.search import SearchSink, published_counts
+from orebody.sources.search import PEOPLE_TARGETS, PROFILE_TARGETS, SearchSink, index_overwrite, published_counts
 from orebody.sources.tables import Tables, read_raw, table_path
 from orebody.streaming import activity, activity_stream, events, sessions
 
@@ -40,6 +40,16 @@ def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def _file_sink(spark: SparkSession) -> SearchSink:
+    root = os.path.join(shared_work_dir(spark), "published", uuid.uuid4().hex)
+    return SearchSink(format="parquet", base_path=root)
+
+
+def _published(spark: SparkSession, target: str, documents: DataFrame) -> DataFrame:
+    """The documents as read back from the target they replace."""
+    return spark.read.schema(documents.schema).parquet(index_overwrite(documents, target, _file_sink(spark)))
+
+
 # Column functions over whole tables.
 
 
@@ -376,8 +386,11 @@ def distinct_projects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_decode_failures(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantined messages of the subscribed topics: values that are not JSON objects."""
-    return events.decode_failures(events.subscribed(read_raw(spark, base, "event_messages")))
+    """Quarantined messages of the subscribed topics: values that are not JSON objects.
+
+    They are written to a table of their own, which is returned.
+    """
+    return _published(spark, "event_decode_failures", events.decode_failures(_stored_log(spark, base)))
 
 
 def event_topic_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -499,14 +512,14 @@ def capital_raise_dilution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def people_directory(spark: SparkSession, base: str) -> DataFrame:
-    """Every person or entity with the boards they sit on and the companies they hold shares in."""
+    """Every person or entity with the boards they sit on and the companies they hold shares in, as published."""
     t = _t(spark, base)
-    return profiles.people_directory(t.directors, t.shareholders)
+    return _published(spark, PEOPLE_TARGETS[0], profiles.people_directory(t.directors, t.shareholders))
 
 
 def company_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Every listed company's class, latest figures, projects, commodities, board and capital raised."""
-    return refresh.company_profile(_t(spark, base))
+    """Every listed company's class, latest figures, projects, commodities, board and capital raised, as published."""
+    return _published(spark, PROFILE_TARGETS[0], refresh.company_profile(_t(spark, base)))
 
 
 def board_at_raise(spark: SparkSession, base: str) -> DataFrame:
@@ -534,11 +547,6 @@ def ticker_repairs(spark: SparkSession, base: str) -> DataFrame:
 # Publishing runs.
 
 
-def _file_sink(spark: SparkSession) -> SearchSink:
-    root = os.path.join(shared_work_dir(spark), "published", uuid.uuid4().hex)
-    return SearchSink(format="parquet", base_path=root)
-
-
 def daily_load(spark: SparkSession, base: str) -> DataFrame:
     """Run the daily reload into file indices; returns (job, target, rows) read back."""
     sink = _file_sink(spark)

@@ -80,6 +80,12 @@ def stage(df: DataFrame, reliable: bool = False) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def staged_rows(df: DataFrame) -> Iterator[DataFrame]:
     """The rows of ``df`` written once to a folder of their own and read back.
@@ -92,5 +98,4 @@ def staged_rows(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(spark, folder)

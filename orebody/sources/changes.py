@@ -62,6 +62,11 @@ class DocumentStore:
         documents.write.parquet(self._folder("documents", 0))
         self.spark.createDataFrame([], _CHANGE).write.parquet(self._folder("changes", 0))
 
+    def exists(self) -> bool:
+        """Whether a first publication was completed."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder("changes", 0), "_SUCCESS")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def _changes(self) -> DataFrame:
         return self.spark.read.schema(f"{_CHANGE}, version int").parquet(self._folder("changes"))
 

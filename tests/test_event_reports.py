@@ -1,11 +1,10 @@
-"""Strict decoding, redeliveries, late events and hourly activity. All messages are made up."""
+"""Strict decoding, redeliveries and late events. All messages are made up."""
 
 import datetime as dt
 import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from orebody import jobs
 from orebody.functions.events import is_json_object
@@ -43,8 +42,6 @@ def test_redeliveries_count_once(spark):
     log = spark.createDataFrame([again, first, elsewhere, no_key, no_key[:4] + (21,) + no_key[5:]], LOG)
     rows = activity.events_deduplicated(log).select("partition", "offset").collect()
     assert sorted(map(tuple, rows)) == [(0, 1), (0, 20)]
-    hours = activity.hourly_activity(log).collect()
-    assert [(r.topic, r.hour, r.events, r.clients) for r in hours] == [("evt_a", dt.datetime(2024, 1, 1, 11), 2, 1)]
 
 
 def test_delays_at_the_edges(spark):
@@ -80,10 +77,3 @@ def test_a_backlog_is_read_in_several_batches(spark, tmp_path):
     event_ingest(stream, batch_folder_sink(str(tmp_path / "out")), str(tmp_path / "state"), trigger={"availableNow": True}).awaitTermination()
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert stored.select("batch").distinct().count() == 4 and stored.count() == 40
-
-
-def test_hourly_activity_from_the_stream_equals_the_stored_log(spark):
-    base = data_dir("odd")
-    log = read_raw(spark, base, "event_messages").where(F.col("topic").startswith("evt_"))
-    streamed = sorted(map(tuple, jobs.event_activity_hourly(spark, base).collect()), key=repr)
-    assert streamed == sorted(map(tuple, activity.hourly_activity(log).collect()), key=repr)
