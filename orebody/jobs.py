@@ -29,7 +29,7 @@ from orebody.schemas import DASHBOARD_PERIODS, PROJECT_AREA
 from orebody.session import shared_work_dir
 from orebody.sources.search import PEOPLE_TARGETS, PROFILE_TARGETS, SearchSink, index_overwrite, published_counts
 from orebody.sources.tables import Tables, read_raw, table_path
-from orebody.streaming import activity, activity_stream, events, sessions
+from orebody.streaming import activity, activity_stream, events, meetings, sessions
 
 
 # Log files that one micro-batch of the replayed ingestion takes, in bytes.
@@ -463,6 +463,17 @@ def event_activity_hourly(spark: SparkSession, base: str, state: str | None = No
     return activity_stream.hourly_counts(spark, state)
 
 
+def meeting_state(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """The current state of every meeting, from the log read as a stream.
+
+    With ``state`` (a folder) an earlier run is taken up again; without it, a new one starts in the
+    shared work folder.
+    """
+    state = state or os.path.join(shared_work_dir(spark), "meetings", uuid.uuid4().hex)
+    meetings.follow_meetings(_log_stream(spark, base), state, trigger={"availableNow": True}).awaitTermination()
+    return meetings.meeting_state(spark, state)
+
+
 def client_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Stretches of each client's events without a silence of more than four hours."""
     return sessions.client_sessions(_stored_log(spark, base))
