@@ -42,9 +42,8 @@ END = b""
 _WORDS_HELD = 400_000
 _PAIRS_HELD = 4_000_000
 _ROWS_HELD = 50_000
-# Pairs of neighbours in a packed block, and how its columns are stored.
+# Pairs of neighbours in a packed block, which goes on to the end of its last word.
 _BLOCK_PAIRS = 1_000_000
-_BLOCK_KINDS = (np.int32, np.int32, np.int8, np.int64)
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -99,8 +98,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> list[tuple[bytes, int]]:
 def _neighbour_blocks(docs: DataFrame, text_column: str, places: dict[bytes, int]) -> DataFrame:
     """How often places follow each other in all texts (unlisted words: the last place), as packed arrays.
 
-    Each pair is there by its first word (``side`` 0) and by its second (1). All pairs of a word lie in
-    one partition; it has at most one per place and side, which bounds the most frequent word's share.
+    Each pair is there by its first word (side 0) and by its second (1). All pairs of a word lie in one
+    block; it has at most one per place and side, which bounds the most frequent word's share. A block
+    lists the other words (``other``) and counts (``n``, in the narrowest type that holds them) run by
+    run: ``run`` is twice the word plus the side, and ``length`` its number of pairs.
     """
     size = len(places) + 1
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -109,22 +110,25 @@ def _neighbour_blocks(docs: DataFrame, text_column: str, places: dict[bytes, int
 
     def summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(codes)
-        first = np.flatnonzero(np.diff(codes[order], prepend=-1))
-        return codes[order][first], np.add.reduceat(n[order], first) if len(first) else n
+        codes, n = codes[order], n[order]
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        return codes[first], np.add.reduceat(n, first) if len(first) else n
 
-    def dealt(codes: list[np.ndarray]) -> pa.RecordBatch:
+    def dealt(codes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         found, n = np.unique(np.concatenate(codes), return_counts=True)
         first, second = np.divmod(found, size)
-        # Codes hold the word, the side and the other word.
-        both, n = np.concatenate((first * 2 * size + second, second * 2 * size + size + first)), np.tile(n, 2)
-        part = np.concatenate((first, second)) % tasks
-        order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange(tasks + 1))
-        held = np.flatnonzero(np.diff(edges))
-        rows = [order[edges[p] : edges[p + 1]] for p in held]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(held, pa.int32()), *[pa.array([v[r].tobytes() for r in rows], pa.binary()) for v in (both, n)]], ["part", *kinds]
-        )
+        for side, (word, other) in enumerate(((first, second), (second, first))):
+            part = (word % tasks).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(tasks + 1))
+            held = np.flatnonzero(np.diff(edges))
+            rows = [order[edges[p] : edges[p + 1]] for p in held]
+            # Codes hold the word, the side and the other word.
+            both = [((word[r] * 2 + side) * size + other[r]).tobytes() for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(held, pa.int32()), pa.array(both, pa.binary()), pa.array([n[r].tobytes() for r in rows], pa.binary())],
+                ["part", *kinds],
+            )
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get, end = shared.value.get, shared.value.get(END, size - 1)
@@ -136,10 +140,10 @@ def _neighbour_blocks(docs: DataFrame, text_column: str, places: dict[bytes, int
                 held.append(np.concatenate(([end], ids[:-1])) * size + ids)
                 count += len(ids)
                 if count > _PAIRS_HELD:
-                    yield dealt(held)
+                    yield from dealt(held)
                     held, count = [], 0
         if held:
-            yield dealt(held)
+            yield from dealt(held)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, n, held = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
@@ -152,22 +156,28 @@ def _neighbour_blocks(docs: DataFrame, text_column: str, places: dict[bytes, int
                     codes, n = summed(*(np.concatenate(c) for c in zip((codes, n), *more)))
                     more, held = [], 0
         codes, n = summed(*(np.concatenate(c) for c in zip((codes, n), *more)))
-        word, rest = np.divmod(codes, 2 * size)
-        side, other = np.divmod(rest, size)
-        for at in range(0, len(codes), _BLOCK_PAIRS):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([c[at : at + _BLOCK_PAIRS].astype(k).tobytes()], pa.binary()) for c, k in zip((word, other, side, n), _BLOCK_KINDS)],
-                ["word", "other", "side", "n"],
-            )
-
+        at = 0
+        while at < len(codes):
+            last = codes[min(at + _BLOCK_PAIRS, len(codes)) - 1] // (2 * size)
+            end = np.searchsorted(codes, (last + 1) * 2 * size)
+            run, other = np.divmod(codes[at:end], size)
+            runs, length = np.unique(run, return_counts=True)
+            kind = np.min_scalar_type(n[at:end].max())
+            columns = runs, length, other.astype(np.min_scalar_type(size)), n[at:end].astype(kind)
+            yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns] + [pa.array([kind.str])], names)
+            at = end
+
+    names = ["run", "length", "other", "n", "kind"]
     rows = docs.select(utf8(text_column).alias("text")).mapInArrow(counted, "part int, codes binary, n binary")
-    return rows.repartition(tasks, "part").mapInArrow(packed, "word binary, other binary, side binary, n binary")
+    return rows.repartition(tasks, "part").mapInArrow(packed, "run binary, length binary, other binary, n binary, kind string")
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def _unpacked(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[list[np.ndarray]]:
+    """``run``, ``length``, ``other`` and ``n`` of every block over that many places."""
     for batch in batches:
-        for row in zip(*(batch.column(i) for i in range(4))):
-            yield [np.frombuffer(v.as_py(), k) for v, k in zip(row, _BLOCK_KINDS)]
+        for *columns, kind in zip(*batch.columns):
+            kinds = np.int64, np.int64, np.min_scalar_type(places), kind.as_py()
+            yield [np.frombuffer(v.as_py(), k) for v, k in zip(columns, kinds)]
 
 
 def _neighbour_gains(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,35 +203,27 @@ def _exchange(
 
     def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of a word and its class, then of cells of the matrix (-1 and below) and their counts."""
-        total, profiles = np.zeros(size * size), {}
-        for word, other, side, n in _unpacked(batches):
-            own = side == 0
-            total += np.bincount(classes[word[own]] * size + classes[other[own]], n[own], size * size)
+        total = np.zeros((size, size))
+        for run, length, other, n in _unpacked(batches, len(classes)):
+            # How often each class is next to the word of each run.
+            cells = np.repeat(np.arange(len(run)) * size, length) + classes[other]
+            profile = np.bincount(cells, n, len(run) * size).reshape(-1, size)
+            first = run % 2 == 0
+            np.add.at(total, classes[run[first] // 2], profile[first])
             if gains is None:
                 continue
-            mine = (word % 2 == turn) & (classes[word] != size - 1)
-            found, at = np.unique(word[mine], return_inverse=True)
-            cells = at * (2 * size) + side[mine].astype(np.int64) * size + classes[other[mine]]
-            profile = np.bincount(cells, n[mine], len(found) * 2 * size).reshape(-1, 2 * size)
-            if not len(found):
-                continue
-            # Blocks are in order of words: the last one may go on in the next block.
-            if found[0] in profiles:
-                profile[0] += profiles.pop(found[0])
-            elif profiles:
-                yield moved(np.array(list(profiles)), np.stack(list(profiles.values())))
-            yield moved(found[:-1], profile[:-1])
-            profiles = {found[-1]: profile[-1]}
-        if profiles:
-            yield moved(np.array(list(profiles)), np.stack(list(profiles.values())))
+            words, at = np.unique(run // 2, return_inverse=True)
+            gain = np.zeros((len(words), size))
+            for side, likely in zip((first, ~first), gains):
+                gain[at[side]] += profile[side] @ likely.T
+            mine = (words % 2 == turn) & (classes[words] != size - 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words[mine], pa.int32()), pa.array(gain[mine, : size - 1].argmax(1), pa.float64())], ["word", "value"]
+            )
+        total = total.ravel()
         cell = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(-1 - cell, pa.int32()), pa.array(total[cell])], ["word", "value"])
 
-    def moved(words: np.ndarray, profile: np.ndarray) -> pa.RecordBatch:
-        after, before = gains
-        gain = profile[:, :size] @ after.T + profile[:, size:] @ before.T
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), pa.array(gain[:, : size - 1].argmax(1).astype(float))], ["word", "value"])
-
     found = blocks.mapInArrow(passed, "word int, value double").groupBy("word").agg(F.sum("value").alias("value")).toArrow()
     word, value = found["word"].to_numpy(), found["value"].to_numpy()
     new = np.zeros(size * size)
