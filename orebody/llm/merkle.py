@@ -5,62 +5,84 @@ a digest, a section's digest is that of its paragraphs' digests, and the root th
 sections' digests. Equal roots mean equal texts; where roots differ, only the sections whose
 digests differ need to be opened to find the edited paragraphs.
 
-The leaves below a paragraph are short passages, one from every word on, so that a word put in or
-taken out changes only the passages around it. The share of passages that two trees have in common
-says how alike the texts are, whatever their length.
+The leaves below a paragraph are short passages, each with the white space after its words. A passage
+ends where the hash of its last word says so, so that a word put in or taken out changes only the
+passage around it, and a paragraph's digest is that of its passages' digests. The share of leaves that
+two trees have in common says how alike the texts are, whatever their length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orebody.llm.text import WORD_PATTERN, drop_names
+from orebody.llm.text import drop_names
 
 SECTION_BREAK = "\n\n"
 PARAGRAPH_BREAK = "\n"
-# Words of a passage; a paragraph with fewer words is one passage.
+# A word and the white space after it; white space that starts a paragraph stands alone.
+WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*|[\x20\x09-\x0D]+"
+# A passage ends after one word in so many, on average.
 PASSAGE_WORDS = 4
 
 
 def _digest(children: Column) -> Column:
     """Digest of an ordered list of fixed-length digests."""
-    return F.md5(F.array_join(children, "").cast("binary"))
+    return F.sha2(F.array_join(children, "").cast("binary"), 256)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
 
+def _passages(paragraph: Column) -> Column:
+    """Digests of a paragraph's passages in order; written one after another, these are the paragraph."""
 
-def _passages(text: Column) -> Column:
-    """Distinct hashes of all runs of ``PASSAGE_WORDS`` words within a paragraph."""
-    words = F.transform(F.split(text, PARAGRAPH_BREAK), lambda p: F.regexp_extract_all(p, F.lit(WORD_PATTERN), F.lit(0)))
+    def cut(words: Column) -> Column:
+        last = F.size(words)
+        closes = lambda word, i: (i == last - 1) | (F.pmod(F.xxhash64(word), F.lit(PASSAGE_WORDS)) == 0)
+        marks = F.filter(F.transform(words, lambda word, i: F.when(closes(word, i), i + 1)), lambda end: end.isNotNull())
+        return _once(marks, lambda ends: F.transform(ends, lambda end, k: passage(words, F.when(k > 0, F.get(ends, k - 1)).otherwise(0), end)))
 
-    def runs(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(w) - (PASSAGE_WORDS - 1), F.lit(1)))
-        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, PASSAGE_WORDS)))
+    def passage(words: Column, start: Column, end: Column) -> Column:
+        return F.sha2(F.array_join(F.slice(words, start + 1, end - start), "").cast("binary"), 256)
 
-    return F.array_distinct(F.flatten(F.transform(F.filter(words, lambda w: F.size(w) > 0), runs)))
+    return _once(F.regexp_extract_all(paragraph, F.lit(WORD_AND_SPACE), F.lit(0)), cut)
 
 
 def merkle_tree(text: str | Column) -> Column:
     """The tree of a text column: ``root``, ``sections`` and ``passages``.
 
     ``root`` is a SHA-256 hex string. ``sections`` lists each section's ``digest`` and its
-    ``paragraphs``' digests in order. ``passages`` holds the distinct hashes of the passages. A
-    null text has the tree of an empty one.
+    ``paragraphs``' digests in order. ``passages`` holds the distinct leaves, each as a hash of its
+    digest. A null text has the tree of an empty one.
     """
     column = F.col(f"`{text}`") if isinstance(text, str) else text
-    whole = F.coalesce(column, F.lit(""))
-    paragraphs = F.transform(
-        F.split(whole, SECTION_BREAK),
-        lambda s: F.transform(F.split(s, PARAGRAPH_BREAK), lambda p: F.md5(p.cast("binary"))),
+    leaves = F.transform(
+        F.split(F.coalesce(column, F.lit("")), SECTION_BREAK),
+        lambda s: F.transform(F.split(s, PARAGRAPH_BREAK), _passages),
     )
-    sections = F.transform(paragraphs, lambda ps: F.struct(_digest(ps).alias("digest"), ps.alias("paragraphs")))
-    root = F.sha2(F.array_join(F.transform(paragraphs, _digest), "").cast("binary"), 256)
-    return F.struct(root.alias("root"), sections.alias("sections"), _passages(whole).alias("passages"))
+
+    def section(paragraphs: Column) -> Column:
+        return _once(F.transform(paragraphs, _digest), lambda ps: F.struct(_digest(ps).alias("digest"), ps.alias("paragraphs")))
+
+    def tree(found: Column) -> Column:
+        passages = F.array_distinct(F.transform(F.flatten(F.flatten(found)), lambda leaf: F.xxhash64(leaf)))
+        return _once(
+            F.transform(found, section),
+            lambda ss: F.struct(_digest(ss["digest"]).alias("root"), ss.alias("sections"), passages.alias("passages")),
+        )
+
+    return _once(leaves, tree)
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Likeness of two trees from 0 to 1: twice the common passages over all passages.
+    """Likeness of two trees from 0 to 1: twice the common leaves over all leaves.
 
-    Trees with equal roots score 1; so do two texts without words.
+    Trees with equal roots score 1.
     """
     common = F.size(F.array_intersect(left["passages"], right["passages"]))
     both = F.size(left["passages"]) + F.size(right["passages"])
