@@ -15,6 +15,7 @@ from orebody.operators.joins import (
     enrich_left,
     enrich_right,
     expand_universe,
+    join_counted,
     join_periods,
     sized_broadcast,
     sized_broadcasts,
@@ -41,6 +42,7 @@ __all__ = [
     "first_per_key",
     "flatten_struct",
     "in_periods",
+    "join_counted",
     "join_periods",
     "normalize_decimals",
     "preview",

@@ -9,6 +9,7 @@ side survives:
 - ``enrich_right``: as ``enrich_left`` with the lookup columns placed first.
 - ``universe_right``: as ``expand_universe`` with the fact columns placed first.
 - ``join_periods``: many-to-many pairs of two fact tables sharing a key.
+- ``join_counted``: an inner join for keys that may hold any part of the rows.
 
 Lookups (one row per key) are broadcast only after counting them against a row limit;
 beyond it the join falls back to a shuffle join, where adaptive execution splits skewed keys.
@@ -37,6 +38,8 @@ from orebody.session import shared_work_dir, stage
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 BROADCAST_MAX_ROWS_CONF = "orebody.lookups.broadcastMaxRows"
+# A key with more than one in this many rows is joined without a shuffle.
+FREQUENT_SHARE = 1000
 
 # Frames that a size check returned and that are still in use: they are not checked again.
 _SIZED: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -171,3 +174,19 @@ def join_periods(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     check_no_clash(left, right, key)
     return left.join(right, key, "inner")
+
+
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join of ``rows`` with a lookup that holds one row per key and, in ``count``, the key's rows.
+
+    Few keys may hold most of the rows. Those with more than one row in ``FREQUENT_SHARE`` are fewer than
+    that number however long the table is, so their lookup rows are broadcast and their rows stay where
+    they are; only the others are shuffled. The lookup is read several times: stage a costly one first.
+    Columns: key, other columns of ``rows``, lookup columns without ``count``.
+    """
+    check_no_clash(rows, lookup, key)
+    total = lookup.agg(F.sum(_q(count))).first()[0] or 0
+    frequent = _q(count) * FREQUENT_SHARE > total
+    often, seldom = lookup.where(frequent).drop(count), lookup.where(~frequent).drop(count)
+    others = rows.join(F.broadcast(often.select(_q(key))), key, "left_anti")
+    return rows.join(F.broadcast(often), key).unionByName(others.join(seldom, key))

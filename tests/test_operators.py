@@ -18,6 +18,7 @@ from orebody.operators import (
     fill_numeric,
     first_per_key,
     flatten_struct,
+    join_counted,
     normalize_decimals,
     preview,
     quarterly_only,
@@ -158,6 +159,17 @@ def test_join_rejects_clashing_columns(spark):
         enrich_left(a, b, "k")
 
 
+def test_counted_join_equals_a_plain_one_with_a_frequent_key(spark):
+    rows = spark.createDataFrame([(0 if i % 3 else i, i) for i in range(6000)] + [(None, -1), (-5, -2)], "k long, v long")
+    lookup = rows.where("k >= 0").groupBy("k").agg(F.max("v").alias("top"), F.count(F.lit(1)).alias("n"))
+    joined = join_counted(rows, lookup, "k", "n")
+    assert joined.columns == ["k", "v", "top"]
+    expected = rows.join(lookup.drop("n"), "k")
+    assert sorted(joined.collect()) == sorted(expected.collect())
+    assert join_counted(rows, lookup.where("k = 0"), "k", "n").count() == 4001
+    assert join_counted(rows, lookup.limit(0), "k", "n").count() == 0
+
+
 def test_rollup_sets_ignores_order_and_repeats(spark):
     rows = [(1, "r", "WA"), (1, "r", "NT"), (1, "r", None), (1, "r", "WA"), (2, "s", None), (3, "t", "")]
     df = spark.createDataFrame(rows, "id long, g string, area string")
