@@ -3,7 +3,7 @@
 Alternates two contractions until nothing changes. In the first, every node points its larger
 neighbours at its smallest one; in the second, every node points its smaller neighbours and
 itself at the smallest of them. Each contraction is one map-side-combined minimum per node and
-one join, so a node with very many neighbours never gathers them in one task. The number of
+one join that leaves the edges of nodes with very many neighbours where they are. The number of
 passes grows with the logarithm of the longest path. Every pass is written to the shared
 checkpoint folder, so a lost executor costs a re-read and lineage stays short.
 """
@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orebody.session import shared_work_dir
+from orebody.operators.joins import join_counted
+from orebody.session import shared_work_dir, stage
 
 
 def _contract(edges: DataFrame, larger: bool) -> DataFrame:
@@ -22,14 +23,12 @@ def _contract(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         both = edges
-    least = both.groupBy("a").agg(F.min("b").alias("low")).select(
-        "a", F.least("a", "low").alias("low")
-    )
-    if larger:
-        moved = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        kept = least.select("a", F.col("low").alias("b"))
-        moved = both.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(kept)
+    least = both.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("edges"))
+    least = stage(least.select("a", F.least("a", "low").alias("low"), "edges"), reliable=True)
+    pointed = join_counted(both.where("b > a") if larger else both, least, "a", "edges")
+    moved = pointed.select(F.col("b").alias("a"), F.col("low").alias("b"))
+    if not larger:
+        moved = moved.unionByName(least.select("a", F.col("low").alias("b")))
     return moved.where("a != b").distinct()
 
 

@@ -8,11 +8,16 @@ lengths by dynamic programming. Within a bucket, batches are filled up to a toke
 
 from __future__ import annotations
 
+import re
+from itertools import islice
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
-from orebody.llm.text import drop_names, free_name, word_count
+from orebody.llm.text import WORD_PATTERN, drop_names, free_name, word_count
 from orebody.operators.joins import sized_broadcast
 from orebody.session import stage
 
@@ -67,6 +72,28 @@ def split_lengths(docs: DataFrame, length: Column, max_length: int) -> DataFrame
     )
 
 
+def cut_text(text: str | None, max_length: int) -> list[str]:
+    """Consecutive pieces of at most ``max_length`` words that together are the text, white space included."""
+    starts = [m.start() for m in islice(re.finditer(WORD_PATTERN, text or ""), max_length, None, max_length)]
+    edges = [0, *starts, None]
+    return [(text or "")[a:b] for a, b in zip(edges, edges[1:])]
+
+
+def _with_texts(source: DataFrame, max_length: int) -> DataFrame:
+    """A row per sequence with its ``text``, from rows with whole texts."""
+
+    @pandas_udf("array<string>")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: cut_text(text, max_length))
+
+    # Marked non-deterministic so that no optimizer rule evaluates it twice for a row.
+    parts = source.withColumn("parts", cut.asNondeterministic()("text")).select("id", "words", F.posexplode("parts").alias("piece", "text"))
+    start = F.col("piece").cast("long") * max_length
+    return parts.withColumns({
+        "piece": F.col("piece").cast("long"), "start": start, "length": F.least(F.col("words") - start, F.lit(max_length).cast("long")),
+    })
+
+
 def pack_by_length(
     docs: DataFrame,
     text_column: str = "text",
@@ -75,9 +102,13 @@ def pack_by_length(
     buckets: int = 8,
     batch_tokens: int = 65_536,
     seed: int = 0,
+    keep_text: bool = False,
 ) -> DataFrame:
     """One row per sequence: id, ``piece``, ``start``, ``length``, ``bucket``, ``batch``, ``slot``.
 
+    With ``keep_text`` there are two more: ``text``, the sequence itself (the pieces of a text joined in
+    order are that text), and ``copy``, which numbers repeated rows from 0.
+
     Lengths are words. A text longer than ``max_length`` gives consecutive pieces that cover it
     whole. ``bucket`` is the padded length, ``batch`` numbers the bucket's batches from 0 and
     ``slot`` the sequences in a batch, which holds as many padded sequences as fit
@@ -89,11 +120,8 @@ def pack_by_length(
     numbering group.
     """
     source = docs.select(F.col(f"`{id_column}`").alias("id"), word_count(text_column).alias("words"))
-    rows = stage(
-        split_lengths(source, F.col("words"), max_length)
-        .withColumn("order", F.xxhash64(F.lit(seed), "id", "piece", "words")).drop("words"),
-        reliable=True,
-    )
+    order = F.xxhash64(F.lit(seed), "id", "piece", "words")
+    rows = stage(split_lengths(source, F.col("words"), max_length).withColumn("order", order).drop("words"), reliable=True)
     counted = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
     histogram = {k: n for k, n in counted.items() if k > 0}
     bounds = optimal_boundaries(histogram, buckets) or [1]
@@ -108,12 +136,19 @@ def pack_by_length(
     # Ranges follow the hash, so the order is that of the hash whatever the number of ranges.
     spread = F.least(F.floor((F.col("order") / F.lit(2.0**64) + 0.5) * groups), F.lit(groups - 1))
     # Dealing by hash range alone gives every task equal parts of each bucket.
-    placed = rows.withColumns({"bucket": bucket.cast("long"), "group": spread}).repartition(tasks, "group")
+    sequences, texts = rows, []
+    if keep_text:
+        whole = docs.select(F.col(f"`{id_column}`").alias("id"), word_count(text_column).alias("words"), F.col(f"`{text_column}`").alias("text"))
+        sequences, texts = _with_texts(whole, max_length).withColumn("order", order), ["text"]
+    placed = sequences.withColumns({"bucket": bucket.cast("long"), "group": spread}).repartition(tasks, "group")
     ahead = Window.partitionBy("bucket").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.withColumns({"bucket": bucket.cast("long"), "group": spread}).groupBy("bucket", "group").count().select(
         "bucket", "group", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("before")
     )
-    within = Window.partitionBy("bucket", "group").orderBy("order", "id", "piece", "length")
+    within = Window.partitionBy("bucket", "group").orderBy("order", "id", "piece", "length", *texts)
+    if keep_text:
+        # Equal rows share a rank.
+        placed = placed.withColumn("copy", F.row_number().over(within) - F.rank().over(within))
     fits = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket")), F.lit(1))
     return (
         placed.withColumn("place", F.row_number().over(within) - 1)
@@ -121,5 +156,6 @@ def pack_by_length(
         .select(
             F.col("id").alias(id_column), "piece", "start", "length", "bucket",
             F.floor(F.col("number") / fits).alias("batch"), (F.col("number") % fits).alias("slot"),
+            *(["copy", "text"] if keep_text else []),
         )
     )

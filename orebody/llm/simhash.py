@@ -31,6 +31,7 @@ from pyspark.sql.functions import pandas_udf
 
 from orebody.llm.components import connected_components
 from orebody.llm.text import drop_names, free_name, utf8
+from orebody.operators.joins import join_counted
 from orebody.session import stage
 
 BITS = 64
@@ -147,14 +148,14 @@ def near_duplicate_groups(
         docs.select(F.col(f"`{id_column}`").alias("id"), simhash(text_column, shingle_words).alias("print")),
         reliable=True,
     )
-    firsts = rows.groupBy("print").agg(F.min("id").alias("first"))
+    firsts = rows.groupBy("print").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     parts = connected_components(fingerprint_links(firsts), "a", "b").withColumnRenamed("node", "print")
     lowest = parts.join(firsts, "print").groupBy("root").agg(F.min("first").alias("lowest"))
     joined = parts.join(lowest, "root").select("print", "root", "lowest")
     groups = firsts.join(joined, "print", "left").select(
-        "print", F.coalesce("lowest", "first").alias("component_id"), F.coalesce("root", "print").alias("root")
+        "print", F.coalesce("lowest", "first").alias("component_id"), F.coalesce("root", "print").alias("root"), "copies"
     )
-    return rows.join(groups, "print").select(
+    return join_counted(rows, stage(groups, reliable=True), "print", "copies").select(
         F.col("id").alias(id_column), hex16("print").alias("fingerprint"), "component_id",
         hex16("root").alias("group_fingerprint"),
     )

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from orebody.llm import length_packing
 from orebody.llm.length_packing import optimal_boundaries, pack_by_length
@@ -51,6 +52,24 @@ def test_sequences_cover_every_text_and_fill_batches(spark):
     assert pack_by_length(docs.limit(0)).count() == 0
 
 
+def test_kept_texts_are_whole_and_copies_numbered(spark):
+    chance = random.Random(4)
+    texts = {i: "".join(chance.choice(("é", "b ", "\n", " cc", "\u00a0", "\t")) for _ in range(chance.randrange(400))) for i in range(80)}
+    rows = [*texts.items(), (5, texts[5]), (5, texts[5]), (None, None), (-1, ""), (-2, " "), (-3, "a b"), (-3, "c d")]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in rows], "doc_id long, text string, copy string")
+    plain = pack_by_length(docs, max_length=30, buckets=3, batch_tokens=120)
+    packed = pack_by_length(docs, max_length=30, buckets=3, batch_tokens=120, keep_text=True)
+    assert sorted(map(repr, packed.drop("copy", "text").collect())) == sorted(map(repr, plain.collect()))
+    found = defaultdict(list)
+    for r in packed.collect():
+        assert len(r.text.encode().split()) == r.length
+        found[r.doc_id, r.copy].append((r.piece, r.text))
+    joined = {key: "".join(text for _, text in sorted(pieces)) for key, pieces in found.items() if key[0] != -3}
+    expected = {(i, 0): t or "" for i, t in rows if i != -3} | {(5, 1): texts[5], (5, 2): texts[5]}
+    assert joined == expected and sorted(found[-3, 0]) == [(0, "a b"), (0, "c d")]
+    assert pack_by_length(docs.limit(0), keep_text=True).count() == 0
+
+
 def test_table_is_even_and_moves_little():
     shards = [f"s{i}" for i in range(10)]
     before, after = fill_table(shards, 10_007), fill_table(shards[:-1], 10_007)
@@ -84,3 +103,21 @@ def test_batches_do_not_depend_on_the_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+def test_table_equals_taking_turns_by_preference(spark):
+    """Against whole preference lists, walked turn by turn."""
+    shards, size = ["a", "b", "c", "d"], 31
+    lists = []
+    for name in shards:
+        first, step = xxhash.xxh64_intdigest(name, 1) % size, xxhash.xxh64_intdigest(name, 2) % (size - 1) + 1
+        lists.append([(first + k * step) % size for k in range(size)])
+        assert sorted(lists[-1]) == list(range(size))
+    owner = {}
+    for turn in range(size):
+        slot = next(s for s in lists[turn % len(shards)] if s not in owner)
+        owner[slot] = turn % len(shards)
+    assert fill_table(shards, size) == [owner[slot] for slot in range(size)]
+    docs = spark.createDataFrame([(i,) for i in range(100)], "doc_id long")
+    for r in place_on_shards(docs, shards, table_size=size).collect():
+        assert r.shard == shards[owner[r.slot]]
