@@ -58,8 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Sequences of the documents, packed into batches by length."""
-    return length_packing.pack_by_length(docs)
+    """Sequences of the documents with their texts, packed into batches by length."""
+    return length_packing.pack_by_length(docs, keep_text=True)
 
 
 STAGES = [
