@@ -3,12 +3,15 @@
 import itertools
 import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from orebody import jobs
 from orebody.operators.graph import connected_groups, damped_influence
-from orebody.plans.matching import people_matches
+from orebody.plans import matching
+from orebody.plans.matching import holder_overlap, people_matches
 from orebody.plans.refresh import DAILY_DOCUMENTS, daily_stores, first_publication, publish_changes
 from orebody.sources.changes import DocumentStore, document_changes
 from orebody.sources.tables import Tables, read_raw
@@ -72,6 +75,52 @@ def test_matches_equal_all_pairs(spark):
     assert got[("a", "aa")] == ["S"] and got[("ab", "ba")] == ["T2"]
 
 
+def company_lists(companies, holders):
+    """Made-up lists: some holders own nearly everything, some lists are copies, some holdings repeat."""
+    chance = random.Random(8)
+    lists = {}
+    for i in range(companies):
+        drawn = {f"holder {int(chance.random() ** 2 * holders)}" for _ in range(chance.randrange(1, 12))}
+        lists[f"{chance.choice('Aaé')}{i}"] = chance.choice(list(lists.values())) if i % 9 == 8 else drawn
+    return lists
+
+
+def plain_overlap(lists, most, least_shared, least_likeness):
+    found = set()
+    for a in lists:
+        alike = [(-len(lists[a] & lists[b]) / len(lists[a] | lists[b]), b, len(lists[a] & lists[b])) for b in lists if a != b]
+        alike = sorted(m for m in alike if m[2] >= max(least_shared, 1) and -m[0] >= least_likeness)
+        found |= {(a, b, shared, -likeness) for likeness, b, shared in alike[:most]}
+    return found
+
+
+@pytest.mark.parametrize("limits", [(5, 2, 0.2), (1, 0, 0.0), (50, 3, 0.3)])
+def test_overlap_equals_all_pairs(spark, limits):
+    lists = company_lists(150, 60)
+    rows = [(t, h) for t, holders in lists.items() for h in holders] * 2 + [(None, "holder 1"), ("A0", None), ("alone", "only one")]
+    found = holder_overlap(spark.createDataFrame(rows, "ASXCode string, Contact string"), *limits)
+    assert sorted(map(tuple, found.collect())) == sorted(plain_overlap(lists, *limits))
+
+
+def test_overlap_brings_no_companies_together_in_rows(spark):
+    """A join on the holder has a row for every two companies of each: too many once holders are widespread."""
+    found = holder_overlap(spark.createDataFrame([("A", "x"), ("B", "x")], "ASXCode string, Contact string"))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shared_holders_are_counted_a_few_companies_at_a_time(monkeypatch):
+    monkeypatch.setattr(matching, "PAIRS_AT_ONCE", 200)
+    lists = company_lists(90, 70)
+    rows = [(0, 1, i % 2, h, t, len(holders)) for i, (t, holders) in enumerate(lists.items()) for h in sorted(holders)]
+    table = pa.table(dict(zip(("low", "high", "block", "person", "ASX", "size"), map(list, zip(*rows)))))
+    got = matching._most_alike(table, 90, 2, 0.2).to_pylist()
+    block = {t: i % 2 for i, t in enumerate(lists)}
+    want = [m for m in plain_overlap(lists, 90, 2, 0.2) if block[m[0]] != block[m[1]]]
+    assert sorted(tuple(r.values()) for r in got) == sorted(want)
+    one_block = table.filter(pc.equal(table["block"], 0))
+    assert matching._most_alike(one_block, 90, 2, 0.2).num_rows == 0
+
+
 def test_standings_are_within_a_hundredth(spark):
     base = data_dir("sf0.01")
     rows = jobs.peer_percentiles(spark, base).collect()
